@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from signup_analytics.plans import contract, reports, values
+from signup_analytics.plans import contract, landing, reports, values
 from tests.oracle import assert_same
 
 CASES = {
@@ -34,6 +34,11 @@ CASES = {
     "flag_violations": (contract.flag_violations, contract.FLAG_VIOLATIONS_SQL),
     "rejection_reasons_summary": (contract.rejection_reasons_summary, contract.REJECTION_REASONS_SUMMARY_SQL),
     "accepted_signups": (contract.accepted_signups, contract.ACCEPTED_SIGNUPS_SQL),
+    "per_file_load_report": (landing.per_file_load_report, landing.PER_FILE_LOAD_REPORT_SQL),
+    "redelivered_files": (landing.redelivered_files, landing.REDELIVERED_FILES_SQL),
+    "late_signup_lines": (landing.late_signup_lines, landing.LATE_SIGNUP_LINES_SQL),
+    "future_dated_signups": (landing.future_dated_signups, landing.FUTURE_DATED_SIGNUPS_SQL),
+    "arrivals_per_day": (landing.arrivals_per_day, landing.ARRIVALS_PER_DAY_SQL),
 }
 
 
