@@ -10,6 +10,7 @@ from signup_analytics.functions.numbers import (
     epoch_text_to_date,
     lenient_int,
     local_day_of_seconds,
+    today_utc,
     utc_day_of_seconds,
     utc_day_of_timestamp,
     whole_number,
@@ -23,6 +24,7 @@ __all__ = [
     "is_valid_email",
     "lenient_int",
     "local_day_of_seconds",
+    "today_utc",
     "utc_day_of_seconds",
     "utc_day_of_timestamp",
     "whole_number",

@@ -76,3 +76,8 @@ def utc_day_of_timestamp(ts: Column | str) -> Column:
     """UTC calendar date of a TIMESTAMP, whatever the session time zone."""
     micros = F.unix_micros(as_column(ts))
     return F.date_from_unix_date(F.floor(micros / MICROS_PER_DAY).cast("int"))
+
+
+def today_utc() -> Column:
+    """Today's date in UTC, whatever the session time zone."""
+    return utc_day_of_timestamp(F.current_timestamp())

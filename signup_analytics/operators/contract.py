@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signup_analytics.functions.numbers import today_utc
 from signup_analytics.operators.skew import key_counts, lookup_join
 from signup_analytics.schema import USERS_COLUMNS, USERS_CONTRACT, TableContract
 
@@ -184,7 +185,7 @@ def apply_default(
     if column in df.columns:
         return df
     if value is None:
-        fill = F.current_date()
+        fill = today_utc()
     elif isinstance(value, Column):
         fill = value
     else:
