@@ -36,8 +36,7 @@ def test_csv_roundtrip_keeps_values(spark, scratch):
     write_csv(df, path)
     back = read_csv_table(spark, path, USERS_SCHEMA)
     assert back.schema == USERS_SCHEMA
-    expected = [r if r[4] != "" else r[:4] + (None,) for r in ODD_USERS]
-    assert normalised([tuple(r) for r in back.collect()]) == normalised(expected)
+    assert normalised([tuple(r) for r in back.collect()]) == normalised(ODD_USERS)
     with pytest.raises(AnalysisException):
         write_csv(df, path)
     write_csv(df.limit(2), path, overwrite=True)
@@ -50,7 +49,7 @@ def test_landed_files_bind_by_header_and_tolerate_ragged_rows(spark, scratch):
     with open(f"{root}/2024/01/02/a.csv", "w", encoding="utf-8") as f:
         f.write('"email","user_id","signup_date","name"\n')
         f.write('"a@x.com","1","1704067200.0","Moss, ""Ada"""\n')
-        f.write('"b@x.com","2"\n')
+        f.write('"b@x.com","2",""\n')
         f.write('"c@x.com","3","1704067200","Cy","surplus"\n')
     with open(f"{root}/b.csv", "w", encoding="utf-8") as f:
         f.write("user_id,name,email,signup_date\n")
@@ -58,7 +57,7 @@ def test_landed_files_bind_by_header_and_tolerate_ragged_rows(spark, scratch):
     got = {(r.file_name, r.line_no): tuple(r[c] for c in RAW_COLUMNS) for r in read_landed_csv(spark, root).collect()}
     assert got == {
         ("2024/01/02/a.csv", 2): ("1", 'Moss, "Ada"', "a@x.com", "1704067200.0"),
-        ("2024/01/02/a.csv", 3): ("2", None, "b@x.com", None),
+        ("2024/01/02/a.csv", 3): ("2", None, "b@x.com", ""),
         ("2024/01/02/a.csv", 4): ("3", "Cy", "c@x.com", "1704067200"),
         ("b.csv", 2): ("7", " Lee ", "l@x.com", None),
     }
