@@ -24,3 +24,16 @@ def audit_users(users: DataFrame) -> DataFrame:
         F.count_if(domain.isNull()).alias("null_domains"),
         F.count_if(mismatch).alias("domain_mismatches"),
     )
+
+
+def stale_domains(users: DataFrame) -> DataFrame:
+    """Rows whose non-null domain differs from the domain derived from their email.
+
+    These are the rows behind the audit's ``domain_mismatches`` count, with the value a
+    reload would store, so they can be reviewed or corrected.
+    """
+    derived = email_domain("email")
+    domain = F.col("domain")
+    return users.where(domain.isNotNull() & ~F.coalesce(domain == derived, F.lit(False))).select(
+        "user_id", "email", "domain", derived.alias("derived_domain")
+    )

@@ -142,3 +142,21 @@ def arrivals_per_day(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce(F.col("new_files"), F.lit(0)).cast("bigint").alias("new_files"),
         "lines",
     )
+
+
+def repeat_signup_emails(lines: DataFrame, min_ids: int = 2) -> DataFrame:
+    """Valid addresses that sign up under ``min_ids`` or more distinct ids across the lines.
+
+    Each (file_name, line_no) counts once. The distinct count is planned as an aggregate
+    on (email, id) followed by one on email, both combined map-side, so an address on a
+    tenth of all lines does not gather in one task.
+    """
+    clean = clean_signups(lines).dropDuplicates(["file_name", "line_no"])
+    return (
+        clean.groupBy("email")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("user_id").alias("distinct_ids"),
+        )
+        .where(F.col("distinct_ids") >= min_ids)
+    )

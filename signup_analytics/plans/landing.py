@@ -77,6 +77,13 @@ FROM a LEFT JOIN nf USING (landed_day)
 GROUP BY a.landed_day
 """
 
+REPEAT_SIGNUP_EMAILS_SQL = f"""
+WITH clean AS ({CLEAN_SIGNUPS_SQL}),
+lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM clean)
+SELECT email, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT user_id) AS BIGINT) AS distinct_ids
+FROM lines GROUP BY email HAVING count(DISTINCT user_id) >= 2
+"""
+
 
 def per_file_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: deliveries, first landing, lines and what the load would drop or leave empty."""
@@ -103,3 +110,8 @@ def future_dated_signups(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """File arrivals, first landings and lines per UTC landing day."""
     return landing.arrivals_per_day(read_signup_lines(spark, folder), read_signup_files(spark, folder))
+
+
+def repeat_signup_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that sign up under several ids across the incoming lines."""
+    return landing.repeat_signup_emails(read_signup_lines(spark, folder))

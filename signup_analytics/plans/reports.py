@@ -83,6 +83,12 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows,
 FROM stored_users
 """
 
+STALE_DOMAINS_SQL = """
+SELECT user_id, email, domain, regexp_extract(email, '@([A-Za-z0-9.-]+)', 1) AS derived_domain
+FROM stored_users
+WHERE domain IS NOT NULL AND domain IS DISTINCT FROM regexp_extract(email, '@([A-Za-z0-9.-]+)', 1)
+"""
+
 
 def signups_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Users per signup date for the ten latest dates, newest first."""
@@ -151,3 +157,8 @@ def purge_counts(spark: SparkSession, folder: str) -> DataFrame:
 def post_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit of dates, email validity and domain consistency of the users table."""
     return audit.audit_users(read_stored_users(spark, folder))
+
+
+def stale_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored users whose domain no longer matches their email, with the derived domain."""
+    return audit.stale_domains(read_stored_users(spark, folder))

@@ -39,6 +39,8 @@ CASES = {
     "late_signup_lines": (landing.late_signup_lines, landing.LATE_SIGNUP_LINES_SQL),
     "future_dated_signups": (landing.future_dated_signups, landing.FUTURE_DATED_SIGNUPS_SQL),
     "arrivals_per_day": (landing.arrivals_per_day, landing.ARRIVALS_PER_DAY_SQL),
+    "stale_domains": (reports.stale_domains, reports.STALE_DOMAINS_SQL),
+    "repeat_signup_emails": (landing.repeat_signup_emails, landing.REPEAT_SIGNUP_EMAILS_SQL),
 }
 
 
