@@ -28,7 +28,7 @@ def clean_signups(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
 
     Columns other than the four raw fields pass through in place; ``domain`` is appended.
     Nothing is deduplicated and NULL ids or dates are kept: the table contract decides
-    about those. With ``keep_raw`` the original id and date texts are kept as
+    about those. With ``keep_raw`` the raw id and date texts are kept as
     ``raw_user_id`` and ``raw_signup_date`` for quarantine records.
     """
     kept = raw.where(is_valid_email("email"))

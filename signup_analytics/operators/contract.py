@@ -1,8 +1,8 @@
 """The users-table contract as data-quality operators.
 
-The original load relied on the database to reject rows: NOT NULL, VARCHAR lengths,
-the primary key, a unique email and column defaults. Parquet tables enforce none of
-that, so a batch is checked before anything is written.
+The users table is declared with NOT NULL columns, VARCHAR lengths, a primary key, a
+unique email and a column default. Parquet tables enforce none of that, so a batch is
+checked before anything is written, as a constrained database table would reject it.
 
 Every check is an aggregate or a join on one key at a time (an ``OR`` of two keys would
 force a nested-loop join). Key statistics are grouped counts with map-side combine, and

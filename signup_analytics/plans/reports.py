@@ -1,7 +1,6 @@
 """Report queries over the users table, with reference SQL for each.
 
-``as_of`` defaults to today's date, as the original reports used the database's current
-date; pass a fixed date for reproducible output.
+``as_of`` defaults to today's UTC date; pass a fixed date for reproducible output.
 """
 
 from __future__ import annotations
