@@ -52,8 +52,14 @@ def _quarantine_rows(flagged: DataFrame) -> DataFrame:
 
 
 def flag_batch(spark: SparkSession, raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Clean ``raw`` lines and flag them against ``stored``; checkpointed, so evaluated once."""
-    batch = clean_signups(raw, keep_raw=True)
+    """Clean ``raw`` lines and flag them against ``stored``.
+
+    The cleaned batch is checkpointed before flagging: the per-key counts, the heavy-key
+    check and the row pass each read it, and reading cleaned Parquet is far cheaper than
+    parsing raw CSV again. The flagged result is checkpointed too, so the check, the
+    quarantine write and the append see the same rows and never re-read the target table.
+    """
+    batch = clean_signups(raw, keep_raw=True).checkpoint(eager=True)
     return contract.flag_rows(batch, stored, USERS_CONTRACT).checkpoint(eager=True)
 
 
