@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signup_analytics.functions import (
+    VALID_EMAIL_PATTERN,
     email_domain,
     epoch_text_to_date,
     is_valid_email,
@@ -31,7 +32,9 @@ def clean_signups(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     about those. With ``keep_raw`` the raw id and date texts are kept as
     ``raw_user_id`` and ``raw_signup_date`` for quarantine records.
     """
-    kept = raw.where(is_valid_email("email"))
+    # A bare rlike is NULL for NULL input, so Spark infers IsNotNull(email) and pushes it
+    # into the scan; the row set equals filtering on is_valid_email.
+    kept = raw.where(F.col("email").rlike(VALID_EMAIL_PATTERN))
     if keep_raw:
         kept = kept.withColumns(
             {"raw_user_id": F.col("user_id"), "raw_signup_date": F.col("signup_date")}
