@@ -70,12 +70,19 @@ def duplicate_keys(batch: DataFrame, contract: TableContract = USERS_CONTRACT) -
     return _union_all(parts)
 
 
-def _stored_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null stored values of ``key`` in the batch's type (out-of-range ids drop out)."""
+def _stored_hits(stored: DataFrame, batch: DataFrame, key: str, batch_keys: DataFrame) -> DataFrame:
+    """Distinct values of ``key`` that are both stored and among ``batch_keys``.
+
+    The users table is only semi-joined against the batch's distinct keys, never
+    aggregated as a whole: when the batch's keys are small enough Spark broadcasts them and
+    filters the table's key column map-side, so the table is not shuffled at all. Stored
+    ids outside the batch type's range cannot equal a batch id and drop out.
+    """
     batch_type = batch.schema[key].dataType
     return (
         stored.select(F.col(key).try_cast(batch_type).alias(key))
         .where(F.col(key).isNotNull())
+        .join(batch_keys.select(key), on=key, how="left_semi")
         .distinct()
     )
 
@@ -85,12 +92,14 @@ def append_conflicts(
 ) -> DataFrame:
     """Per unique key: batch values already stored, and the batch rows carrying them.
 
-    Both sides are reduced to distinct keys before the join, so the join is between two
-    tables with one row per key and no key can skew it.
+    The batch is reduced to distinct keys with their row counts and the stored table to
+    the keys it shares with the batch, so the final join is between two tables with one
+    row per key and no key can skew it.
     """
     parts = []
     for key in contract.unique:
-        hits = key_counts(batch, key).join(_stored_keys(stored, batch, key), on=key, how="left_semi")
+        counts = key_counts(batch, key)
+        hits = counts.join(_stored_hits(stored, batch, key, counts), on=key, how="left_semi")
         parts.append(
             hits.agg(
                 F.lit(key).alias("key_column"),
@@ -121,7 +130,7 @@ def flag_rows(
     for key in contract.unique:
         counts = key_counts(batch, key)
         facts = counts.join(
-            _stored_keys(stored, batch, key).withColumn("__stored", F.lit(True)), on=key, how="left"
+            _stored_hits(stored, batch, key, counts).withColumn("__stored", F.lit(True)), on=key, how="left"
         ).where((F.col("rows") >= 2) | F.col("__stored").isNotNull())
         lookup = facts.select(
             key,
