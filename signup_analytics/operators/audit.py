@@ -37,3 +37,24 @@ def stale_domains(users: DataFrame) -> DataFrame:
     return users.where(domain.isNotNull() & ~F.coalesce(domain == derived, F.lit(False))).select(
         "user_id", "email", "domain", derived.alias("derived_domain")
     )
+
+
+def domain_case_variants(users: DataFrame) -> DataFrame:
+    """Stored domains that differ only by letter case or trailing dots, with users per variant.
+
+    Groups domains by their lower-cased form without trailing dots; a group with two or
+    more distinct spellings is reported, one row per spelling. The per-form count of
+    spellings is a small second aggregate joined back on the form.
+    """
+    form = F.regexp_replace(F.lower(F.col("domain")), r"\.+$", "")
+    spellings = (
+        users.where(F.col("domain").isNotNull())
+        .groupBy(form.alias("normalized_domain"), F.col("domain"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    forms = (
+        spellings.groupBy("normalized_domain")
+        .agg(F.count(F.lit(1)).alias("spellings"))
+        .where(F.col("spellings") >= 2)
+    )
+    return spellings.join(forms, "normalized_domain", "left_semi").select("normalized_domain", "domain", "users")

@@ -88,6 +88,14 @@ FROM stored_users
 WHERE domain IS NOT NULL AND domain IS DISTINCT FROM regexp_extract(email, '@([A-Za-z0-9.-]+)', 1)
 """
 
+DOMAIN_CASE_VARIANTS_SQL = """
+WITH spellings AS (
+  SELECT regexp_replace(lower(domain), '\\.+$', '') AS normalized_domain, domain, count(*) AS users
+  FROM stored_users WHERE domain IS NOT NULL GROUP BY 1, 2)
+SELECT normalized_domain, domain, CAST(users AS BIGINT) AS users FROM spellings
+WHERE normalized_domain IN (SELECT normalized_domain FROM spellings GROUP BY 1 HAVING count(*) >= 2)
+"""
+
 
 def signups_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Users per signup date for the ten latest dates, newest first."""
@@ -161,3 +169,8 @@ def post_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def stale_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Stored users whose domain no longer matches their email, with the derived domain."""
     return audit.stale_domains(read_stored_users(spark, folder))
+
+
+def domain_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Domains spelled several ways (case, trailing dots), with users per spelling."""
+    return audit.domain_case_variants(read_stored_users(spark, folder))

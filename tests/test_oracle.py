@@ -41,6 +41,7 @@ CASES = {
     "arrivals_per_day": (landing.arrivals_per_day, landing.ARRIVALS_PER_DAY_SQL),
     "stale_domains": (reports.stale_domains, reports.STALE_DOMAINS_SQL),
     "repeat_signup_emails": (landing.repeat_signup_emails, landing.REPEAT_SIGNUP_EMAILS_SQL),
+    "domain_case_variants": (reports.domain_case_variants, reports.DOMAIN_CASE_VARIANTS_SQL),
 }
 
 
