@@ -127,6 +127,7 @@ def flag_rows(
     ``lookup_join``.
     """
     flagged = batch
+    total = batch.agg(F.count(F.lit(1))).scalar()
     for key in contract.unique:
         counts = key_counts(batch, key)
         facts = counts.join(
@@ -134,10 +135,13 @@ def flag_rows(
         ).where((F.col("rows") >= 2) | F.col("__stored").isNotNull())
         lookup = facts.select(
             key,
+            "rows",
             (F.col("rows") >= 2).alias(f"__dup_{key}"),
             F.col("__stored").isNotNull().alias(f"__stored_{key}"),
         )
-        flagged = lookup_join(flagged, lookup, key, counts=counts, salt_columns=batch.columns)
+        flagged = lookup_join(
+            flagged, lookup, key, rows_column="rows", total=total, salt_columns=batch.columns
+        )
 
     checks: dict[str, Column] = {}
     for c in contract.not_null:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys above this share of the large side are joined from a broadcast (at most 10,000 keys).
@@ -36,9 +36,18 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def heavy_keys(counts: DataFrame, key: str, heavy_share: float = DEFAULT_HEAVY_SHARE) -> DataFrame:
-    """Keys whose ``rows`` exceed ``heavy_share`` of the total: at most ``1/heavy_share`` rows."""
-    total = counts.agg(F.sum("rows")).scalar()
+def heavy_keys(
+    counts: DataFrame,
+    key: str,
+    heavy_share: float = DEFAULT_HEAVY_SHARE,
+    total: Column | None = None,
+) -> DataFrame:
+    """Keys whose ``rows`` exceed ``heavy_share`` of the total: at most ``1/heavy_share`` rows.
+
+    ``total`` is a scalar column at least the sum of ``rows``; by default that sum.
+    """
+    if total is None:
+        total = counts.agg(F.sum("rows")).scalar()
     return counts.where(F.col("rows") > total * F.lit(heavy_share)).select(key)
 
 
@@ -48,6 +57,8 @@ def lookup_join(
     key: str,
     *,
     counts: DataFrame | None = None,
+    rows_column: str | None = None,
+    total: Column | None = None,
     salt_columns: Sequence[str] | None = None,
     heavy_share: float = DEFAULT_HEAVY_SHARE,
 ) -> DataFrame:
@@ -55,13 +66,23 @@ def lookup_join(
 
     Returns every ``big`` row once with the lookup's other columns appended; rows without
     a match get NULLs, as in a left outer join. ``counts`` may pass precomputed rows per key
-    of ``big`` (``key``, ``rows``) to save a pass. ``salt_columns`` (default: all of
-    ``big``'s columns) feed the hash that spreads rows of heavy keys.
+    of ``big`` (``key``, ``rows``) to save a pass. When the lookup itself carries the rows
+    of ``big`` per key in ``rows_column``, heavy keys are taken from it directly and that
+    column is not attached; the caller then guarantees that every heavy key of ``big`` is
+    in the lookup (in the contract check a heavy key is always a duplicated key, so it is).
+    ``total`` is a scalar row count of ``big`` to measure shares against.
+    ``salt_columns`` (default: all of ``big``'s columns) feed the hash that spreads rows of
+    heavy keys.
     """
-    value_cols = [c for c in lookup.columns if c != key]
-    if counts is None:
-        counts = key_counts(big, key)
-    heavy = lookup.join(heavy_keys(counts, key, heavy_share), on=key, how="left_semi")
+    value_cols = [c for c in lookup.columns if c not in (key, rows_column)]
+    if rows_column is not None:
+        if total is None:
+            total = big.agg(F.count(F.lit(1))).scalar()
+        heavy = lookup.where(F.col(rows_column) > total * F.lit(heavy_share))
+    else:
+        if counts is None:
+            counts = key_counts(big, key)
+        heavy = lookup.join(heavy_keys(counts, key, heavy_share, total), on=key, how="left_semi")
     heavy_side = heavy.select(
         key,
         F.lit(True).alias(_HEAVY),
@@ -74,7 +95,8 @@ def lookup_join(
         _SALT,
         F.when(spread, F.xxhash64(*[F.col(c) for c in salt_cols])).otherwise(F.lit(0)),
     )
-    joined = marked.join(lookup.withColumn(_SALT, F.lit(0).cast("bigint")), on=[key, _SALT], how="left")
+    cold = lookup.select(key, *value_cols).withColumn(_SALT, F.lit(0).cast("bigint"))
+    joined = marked.join(cold, on=[key, _SALT], how="left")
     return joined.select(
         *big.columns,
         *[

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from signup_analytics.operators import contract, reports, retention
 from signup_analytics.operators.skew import heavy_keys, key_counts, lookup_join
 from signup_analytics.schema import USERS_SCHEMA
@@ -138,3 +140,17 @@ def test_lookup_join_matches_plain_join_with_a_hot_key(spark):
     want = normalised([tuple(r) for r in big.join(lookup, "key", "left").select("key", "n", "v").collect()])
     assert got == want
 
+
+
+def test_lookup_join_with_rows_carried_by_the_lookup(spark):
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(200)] + [(None, i) for i in range(50)],
+        "key string, n int",
+    )
+    counts = key_counts(big, "key")
+    lookup = counts.where((F.col("rows") >= 2) | (F.col("key") < "k5")).select(
+        "key", "rows", F.concat(F.lit("V"), F.col("key")).alias("v")
+    )
+    got = normalised([tuple(r) for r in lookup_join(big, lookup, "key", rows_column="rows", heavy_share=0.1).collect()])
+    want = normalised([tuple(r) for r in big.join(lookup.drop("rows"), "key", "left").select("key", "n", "v").collect()])
+    assert got == want
