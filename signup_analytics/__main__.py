@@ -1,4 +1,5 @@
-"""Command line for the jobs: ``spark-submit -m signup_analytics <command> ...`` or ``python -m``.
+"""Command line for the jobs: ``python -m signup_analytics <command> ...``, or
+``spark-submit --py-files signup_analytics.zip signup_analytics/__main__.py <command> ...``.
 
 Commands:
 
