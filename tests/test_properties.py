@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from signup_analytics.functions import email_domain, epoch_text_to_date, is_valid_email, whole_number
 from signup_analytics.operators import retention
 from signup_analytics.schema import USERS_SCHEMA
+from signup_analytics.sources.csv_files import read_csv_table, write_csv
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -82,3 +84,17 @@ def test_purge_splits_the_table_and_is_idempotent(spark, values, partitions):
     assert kept_ids | deleted_ids == set(range(len(values))) and not kept_ids & deleted_ids
     assert all(values[i] is None or values[i] in ("gmail.com", "yahoo.com", "example.com") for i in kept_ids)
     assert retention.purge_domains(kept)[1].count() == 0
+
+
+# Any text without line breaks or the NUL character: quotes, commas, spaces, tabs, accents.
+csv_text = st.one_of(st.none(), st.text(st.characters(blacklist_characters="\n\r\x00", blacklist_categories=("Cs",)), max_size=12))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(csv_text, csv_text, csv_text), min_size=1, max_size=20))
+def test_csv_round_trip_is_exact(spark, rows):
+    path = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/t"
+    data = [(i, a, b, dt.date(2024, 1, 1), c) for i, (a, b, c) in enumerate(rows)]
+    write_csv(spark.createDataFrame(data, USERS_SCHEMA), path)
+    back = sorted(tuple(r) for r in read_csv_table(spark, path, USERS_SCHEMA).collect())
+    assert back == sorted(data)

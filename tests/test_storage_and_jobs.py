@@ -145,3 +145,12 @@ def test_purge_writes_to_a_new_folder_and_is_idempotent(spark, scratch):
     assert (kept, deleted) == (1, 4)
     assert purge_to(spark, f"{scratch}/v2", f"{scratch}/v3") == (1, 0)
     assert read_table_at(spark, table).count() == 5
+
+
+def test_generated_dataset_reads_back_exactly(spark, data_root, scratch):
+    pool = read_name_pool(spark, f"{data_root}/sf0.001")
+    generated = generate_users(spark, pool, 300, START, END, locales=("fr_FR",), seed=11)
+    write_csv(generated, f"{scratch}/data")
+    back = read_landed_csv(spark, f"{scratch}/data").select(*RAW_COLUMNS)
+    want = sorted((str(r[0]), r[1], r[2], r[3]) for r in generated.collect())
+    assert sorted(tuple(r) for r in back.collect()) == want
