@@ -171,6 +171,19 @@ def rejection_summary(flagged: DataFrame, contract: TableContract = USERS_CONTRA
     return wide.unpivot([], vocab, "reason", "rows")
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per file and reason: ``(file_name, reason, rows)``.
+
+    A row with several reasons counts under each. Exploding the reason array multiplies
+    rows by at most the size of the vocabulary, and the grouped count combines map-side.
+    """
+    return (
+        quarantine.select("file_name", F.explode("reasons").alias("reason"))
+        .groupBy("file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def accepted_rows(flagged: DataFrame, contract: TableContract = USERS_CONTRACT) -> DataFrame:
     """Rows without violations, shaped as the users table.
 

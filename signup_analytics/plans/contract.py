@@ -44,7 +44,7 @@ SELECT 'email', CAST(count(DISTINCT email) AS BIGINT), CAST(count(*) AS BIGINT)
 FROM clean WHERE email IN (SELECT email FROM stored_users)
 """
 
-_FLAGGED_SQL = f"""{_WITH_CLEAN},
+FLAGGED_BATCH_SQL = f"""{_WITH_CLEAN},
 counted AS (
   SELECT *,
          CASE WHEN user_id IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY user_id) END AS id_n,
@@ -67,11 +67,11 @@ flagged AS (
   FROM counted c)
 """
 
-FLAG_VIOLATIONS_SQL = f"""{_FLAGGED_SQL}
+FLAG_VIOLATIONS_SQL = f"""{FLAGGED_BATCH_SQL}
 SELECT file_name, line_no, user_id, email, reasons FROM flagged WHERE len(reasons) > 0
 """
 
-REJECTION_REASONS_SUMMARY_SQL = f"""{_FLAGGED_SQL},
+REJECTION_REASONS_SUMMARY_SQL = f"""{FLAGGED_BATCH_SQL},
 vocab AS (SELECT unnest(['dup_email', 'dup_user_id', 'long_domain', 'long_email', 'long_name',
                          'null_email', 'null_name', 'null_signup_date', 'null_user_id',
                          'stored_email', 'stored_user_id']) AS reason)
@@ -80,7 +80,7 @@ FROM vocab v LEFT JOIN flagged f ON list_contains(f.reasons, v.reason)
 GROUP BY v.reason
 """
 
-ACCEPTED_SIGNUPS_SQL = f"""{_FLAGGED_SQL}
+ACCEPTED_SIGNUPS_SQL = f"""{FLAGGED_BATCH_SQL}
 SELECT CAST(user_id AS BIGINT) AS user_id, substr(name, 1, 255) AS name, substr(email, 1, 320) AS email,
        signup_date, substr(domain, 1, 255) AS domain
 FROM flagged WHERE len(reasons) = 0
