@@ -154,3 +154,12 @@ def test_lookup_join_with_rows_carried_by_the_lookup(spark):
     got = normalised([tuple(r) for r in lookup_join(big, lookup, "key", rows_column="rows", heavy_share=0.1).collect()])
     want = normalised([tuple(r) for r in big.join(lookup.drop("rows"), "key", "left").select("key", "n", "v").collect()])
     assert got == want
+
+
+def test_quarantine_summary_counts_each_reason(spark):
+    q = spark.createDataFrame(
+        [("f1", 2, ["dup_email", "null_name"]), ("f1", 3, ["dup_email"]), ("f2", 2, ["stored_user_id"])],
+        "file_name string, line_no int, reasons array<string>",
+    )
+    got = sorted(tuple(r) for r in contract.quarantine_summary(q).collect())
+    assert got == [("f1", "dup_email", 2), ("f1", "null_name", 1), ("f2", "stored_user_id", 1)]
