@@ -222,23 +222,33 @@ def stream_top_domain(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(spark, out)
 
 
-def stream_file_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """One quality row per arrival of the manifest stream, redeliveries flagged."""
-    out, ckpt = fresh_location(spark, "stream-out"), fresh_location(spark, "stream-checkpoint")
-    arrivals = file_arrivals_stream(table_stream(spark, folder, "signup_files"))
-    lines = read_signup_lines(spark, folder)
+def run_file_quality(files: DataFrame, lines: DataFrame, out_path: str, checkpoint_path: str) -> None:
+    """Run the per-arrival quality stream over the manifest stream ``files``.
+
+    Each micro-batch's arrivals are joined to the per-file quality of ``lines`` (one row
+    per file) and written to their own folder.
+    """
+    arrivals = file_arrivals_stream(files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        with_file_quality(batch, lines).write.mode("overwrite").parquet(f"{out}/{VERSION_COLUMN}={batch_id}")
+        with_file_quality(batch, lines).write.mode("overwrite").parquet(
+            f"{out_path}/{VERSION_COLUMN}={batch_id}"
+        )
 
     query = (
         arrivals.writeStream.outputMode("append")
         .foreachBatch(each)
-        .option("checkpointLocation", ckpt)
+        .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def stream_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One quality row per arrival of the manifest stream, redeliveries flagged."""
+    out, ckpt = fresh_location(spark, "stream-out"), fresh_location(spark, "stream-checkpoint")
+    run_file_quality(table_stream(spark, folder, "signup_files"), read_signup_lines(spark, folder), out, ckpt)
     return spark.read.parquet(out).drop(VERSION_COLUMN)
 
 
