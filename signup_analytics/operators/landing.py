@@ -160,3 +160,19 @@ def repeat_signup_emails(lines: DataFrame, min_ids: int = 2) -> DataFrame:
         )
         .where(F.col("distinct_ids") >= min_ids)
     )
+
+
+def source_quality_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per sending channel: files, distinct lines and what the load would drop or leave empty.
+
+    A file belongs to the channel of its first arrival. Per-file figures are computed first
+    (one row per file), so the final grouping runs over files, not lines.
+    """
+    first_source = files.groupBy("file_name").agg(
+        F.min_by("source", F.struct("landed_at", "source")).alias("source")
+    )
+    per_file = first_source.join(file_quality(lines), on="file_name", how="left")
+    return per_file.groupBy("source").agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_COLUMNS],
+    )

@@ -84,6 +84,29 @@ SELECT email, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT user_id) AS
 FROM lines GROUP BY email HAVING count(DISTINCT user_id) >= 2
 """
 
+SOURCE_QUALITY_REPORT_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no,
+         NOT {VALID_EMAIL_SQL} AS invalid_email,
+         {VALID_EMAIL_SQL} AND {LENIENT_INT_SQL.format(v=WHOLE_NUMBER_SQL.format(col='user_id'))} IS NULL AS null_id,
+         {VALID_EMAIL_SQL} AND {UTC_DAY_SQL.format(sec=WHOLE_NUMBER_SQL.format(col='signup_date'))} IS NULL
+             AS null_date
+  FROM signup_lines),
+stats AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE invalid_email) AS invalid_emails,
+         count(*) FILTER (WHERE null_id) AS null_ids, count(*) FILTER (WHERE null_date) AS null_dates
+  FROM lines GROUP BY file_name),
+firsts AS (
+  SELECT file_name, arg_min(source, (landed_at, source)) AS source FROM signup_files GROUP BY file_name)
+SELECT f.source, CAST(count(*) AS BIGINT) AS files,
+       CAST(coalesce(sum(s.lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(s.invalid_emails), 0) AS BIGINT) AS invalid_emails,
+       CAST(coalesce(sum(s.null_ids), 0) AS BIGINT) AS null_ids,
+       CAST(coalesce(sum(s.null_dates), 0) AS BIGINT) AS null_dates
+FROM firsts f LEFT JOIN stats s USING (file_name)
+GROUP BY f.source
+"""
+
 
 def per_file_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: deliveries, first landing, lines and what the load would drop or leave empty."""
@@ -115,3 +138,8 @@ def arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_signup_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses that sign up under several ids across the incoming lines."""
     return landing.repeat_signup_emails(read_signup_lines(spark, folder))
+
+
+def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, lines and load-quality counts per sending channel."""
+    return landing.source_quality_report(read_signup_lines(spark, folder), read_signup_files(spark, folder))

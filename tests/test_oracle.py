@@ -42,6 +42,7 @@ CASES = {
     "stale_domains": (reports.stale_domains, reports.STALE_DOMAINS_SQL),
     "repeat_signup_emails": (landing.repeat_signup_emails, landing.REPEAT_SIGNUP_EMAILS_SQL),
     "domain_case_variants": (reports.domain_case_variants, reports.DOMAIN_CASE_VARIANTS_SQL),
+    "source_quality_report": (landing.source_quality_report, landing.SOURCE_QUALITY_REPORT_SQL),
 }
 
 
