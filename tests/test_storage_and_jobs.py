@@ -154,3 +154,17 @@ def test_generated_dataset_reads_back_exactly(spark, data_root, scratch):
     back = read_landed_csv(spark, f"{scratch}/data").select(*RAW_COLUMNS)
     want = sorted((str(r[0]), r[1], r[2], r[3]) for r in generated.collect())
     assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_header_only_file_loads_nothing_and_reports_stay_empty(spark, scratch):
+    root = f"{scratch}/landing"
+    os.makedirs(root)
+    with open(f"{root}/empty.csv", "w", encoding="utf-8") as f:
+        f.write("user_id,name,email,signup_date\n")
+    raw = read_landed_csv(spark, root)
+    assert raw.count() == 0
+    result = ingest(spark, raw, f"{scratch}/users", on_violation="fail")
+    assert (result.appended, result.quarantined) == (0, 0)
+    users = read_table_at(spark, f"{scratch}/users")
+    assert users.count() == 0
+    assert purge_to(spark, f"{scratch}/users", f"{scratch}/users2") == (0, 0)
