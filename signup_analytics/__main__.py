@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from signup_analytics.operators.synthetic import generate_users
 from signup_analytics.plans import jobs
-from signup_analytics.sources.csv_files import read_landed_csv, write_csv
+from signup_analytics.sources.csv_files import files_missing_columns, read_landed_csv, write_csv
 from signup_analytics.streaming.ingest import run_stream_ingest
 
 
@@ -69,9 +69,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require_headers(spark: SparkSession, landing: str) -> None:
+    """Refuse to load when a landed file's header lacks a column; name up to ten such files."""
+    bad = files_missing_columns(spark, landing).limit(10).collect()
+    if bad:
+        listed = "; ".join(f"{r.file_name} lacks {', '.join(r.missing)}" for r in bad)
+        raise ValueError(f"landed files with incomplete headers, nothing loaded: {listed}")
+
+
 def main(argv: list[str] | None = None) -> dict:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"signup-analytics-{args.command}").getOrCreate()
+    if args.command in ("load", "run"):
+        _require_headers(spark, args.landing)
     if args.command == "load":
         result = jobs.ingest(
             spark,

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from signup_analytics.__main__ import main
+from signup_analytics.sources.csv_files import files_missing_columns
 from signup_analytics.sources.tables import read_table_at
 
 
@@ -18,3 +23,18 @@ def test_generate_load_and_run(spark, data_root, scratch):
     assert len(again["reports"]["signups_per_day"]) == 10
     assert again["kept"] + again["deleted"] == 50
     assert read_table_at(spark, f"{scratch}/users2").count() == again["kept"]
+
+
+
+def test_load_refuses_files_with_incomplete_headers(spark, scratch):
+    root = f"{scratch}/landing"
+    os.makedirs(root)
+    # Made-up lines for the test: one good file, one without an email column.
+    with open(f"{root}/good.csv", "w", encoding="utf-8") as f:
+        f.write("user_id,name,email,signup_date\n1,Ann,ann@x.com,1719878400\n")
+    with open(f"{root}/bad.csv", "w", encoding="utf-8") as f:
+        f.write("user_id,name,signup_date\n2,Bo,1719878400\n")
+    assert [tuple(r) for r in files_missing_columns(spark, root).collect()] == [("bad.csv", ["email"])]
+    with pytest.raises(ValueError, match="bad.csv lacks email"):
+        main(["load", "--landing", root, "--table", f"{scratch}/users"])
+    assert not os.path.exists(f"{scratch}/users")
