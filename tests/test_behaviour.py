@@ -1,4 +1,7 @@
-"""Small behavioural cases of the reports, the purge and the contract on hand-made users."""
+"""Small behavioural cases of the reports, the purge and the contract on hand-made users.
+
+All users, addresses and domains below are made up for the tests.
+"""
 
 from __future__ import annotations
 

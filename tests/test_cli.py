@@ -1,4 +1,7 @@
-"""The command line runs the generator, the load and the scheduled run end to end."""
+"""The command line runs the generator, the load and the scheduled run end to end.
+
+The users are synthetic or made up for the tests.
+"""
 
 from __future__ import annotations
 

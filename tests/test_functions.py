@@ -1,4 +1,7 @@
-"""Edge cases of the column functions, evaluated by Spark on small hand-made rows."""
+"""Edge cases of the column functions, evaluated by Spark on small hand-made rows.
+
+All addresses and values below are made up for the tests.
+"""
 
 from __future__ import annotations
 
