@@ -29,6 +29,7 @@ DEFAULT_HEAVY_SHARE = 1e-4
 
 _SALT = "__lookup_salt"
 _HEAVY = "__lookup_heavy"
+_JOIN = "__lookup_join_key"
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -95,12 +96,19 @@ def lookup_join(
         _SALT,
         F.when(spread, F.xxhash64(*[F.col(c) for c in salt_cols])).otherwise(F.lit(0)),
     )
-    cold = lookup.select(key, *value_cols).withColumn(_SALT, F.lit(0).cast("bigint"))
-    joined = marked.join(cold, on=[key, _SALT], how="left")
+    # The join key is the struct (key, salt). Joining on the two columns separately would let
+    # the optimizer fold the lookup side's constant salt into a filter, partition on the key
+    # alone and send every row of a heavy key to one task again.
+    marked = marked.withColumn(_JOIN, F.struct(F.col(key).alias("k"), F.col(_SALT).alias("s")))
+    cold = lookup.where(F.col(key).isNotNull()).select(
+        F.struct(F.col(key).alias("k"), F.lit(0).cast("bigint").alias("s")).alias(_JOIN),
+        *[F.col(c).alias(f"__cold_{c}") for c in value_cols],
+    )
+    joined = marked.join(cold, on=_JOIN, how="left")
     return joined.select(
         *big.columns,
         *[
-            F.when(F.col(_HEAVY).isNotNull(), F.col(f"__heavy_{c}")).otherwise(F.col(c)).alias(c)
+            F.when(F.col(_HEAVY).isNotNull(), F.col(f"__heavy_{c}")).otherwise(F.col(f"__cold_{c}")).alias(c)
             for c in value_cols
         ],
     )

@@ -166,3 +166,19 @@ def test_quarantine_summary_counts_each_reason(spark):
     )
     got = sorted(tuple(r) for r in contract.quarantine_summary(q).collect())
     assert got == [("f1", "dup_email", 2), ("f1", "null_name", 1), ("f2", "stored_user_id", 1)]
+
+
+def test_lookup_join_spreads_a_hot_key_over_shuffle_partitions(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.createDataFrame([("hot", i) for i in range(4000)] + [("cold", i) for i in range(10)], "key string, n int")
+        lookup = spark.createDataFrame([("hot", "H"), ("cold", "C")], "key string, v string")
+        joined = lookup_join(big, lookup, "key", heavy_share=0.1).withColumn("p", F.spark_partition_id())
+        hot_parts = joined.where(F.col("key") == "hot").select("p").distinct().count()
+        assert hot_parts > 1
+        assert joined.where(F.col("v").isNull()).count() == 0
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
