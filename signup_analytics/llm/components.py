@@ -1,0 +1,43 @@
+"""Connected components of a graph given as links, by alternating star contractions.
+
+Every round points each node's larger neighbours at the smallest node it sees, then does
+the same for the smaller ones (Kiveris et al., 2014). Links turn into stars around the
+smallest node of each component in a few rounds, and no step gathers a component.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from signup_analytics.llm.ordered import stored
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over ``edges`` with ``high`` > ``low``."""
+    both = edges.select(F.col("high").alias("node"), F.col("low").alias("near")).union(
+        edges.select(F.col("low").alias("node"), F.col("high").alias("near"))
+    )
+    least = both.groupBy("node").agg(F.min("near").alias("least")).select("node", F.least("node", "least").alias("least"))
+    large = both.where("near > node").join(least, on="node").select(F.col("near").alias("high"), F.col("least").alias("low")).distinct()
+    root = large.groupBy("high").agg(F.min("low").alias("root"))
+    small = large.join(root, on="high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
+    return small.union(root.select("high", F.col("root").alias("low"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest node, for every node that is not the smallest.
+
+    ``links`` has two columns of one type; direction, repeats and links of a node to itself
+    do not matter, and links with a null are left out. Every round is written to the
+    checkpoint folder, so its cost does not depend on the rounds before.
+    """
+    a, b = (F.col(name) for name in links.columns)
+    edges = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    before, mark = None, F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).alias("mark")
+    while True:
+        edges = stored(edges, "components")
+        now = edges.agg(mark).first()["mark"]
+        if now == before or not now[0]:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        before, edges = now, _contract(edges)
