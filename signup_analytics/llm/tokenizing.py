@@ -29,10 +29,19 @@ class WordTokenizer:
         one, two = self._ids("don't"), self._ids("a1")
         if self._ids(" don't\n a1 ") != one + two:
             raise ValueError("the tokenizer keeps white space or joins tokens across it")
+        self._ignores_case = self._ids("ABC xYz") == self._ids("abc xyz")
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain(self, text: str) -> str:
+        """``text``, in lower case where that gives the same ids and so fewer distinct words."""
+        if not self._ignores_case or not text.isascii():
+            return text
+        lowered = text.lower()
+        return text if any(token.lower() in lowered for token in self._special) else lowered
+
     def _learn(self, words: list[str]) -> None:
         chunks = [words[i : i + _CHUNK] for i in range(0, len(words), _CHUNK)]
         encoded = self._tokenizer.encode_batch([" ".join(chunk) for chunk in chunks], add_special_tokens=False)
@@ -48,7 +57,7 @@ class WordTokenizer:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [None if _ODD_SPACE.search(text) else text.split() for text in texts]
+        split = [None if _ODD_SPACE.search(text) else self._plain(text).split() for text in texts]
         if len(self._words) > self._most_words:
             self._words.clear()
         new: set[str] = set()
