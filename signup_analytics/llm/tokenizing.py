@@ -22,7 +22,7 @@ class WordTokenizer:
     ``most_words`` words. Special tokens written in a text count as such; none are added.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._words: dict[str, bytes] = {}
         self._most_words = most_words
@@ -30,6 +30,8 @@ class WordTokenizer:
         if self._ids(" don't\n a1 ") != one + two:
             raise ValueError("the tokenizer keeps white space or joins tokens across it")
         self._ignores_case = self._ids("ABC xYz") == self._ids("abc xyz")
+        # Marks that never share a token with the letters before them.
+        self._marks = {m for m in ".,;:!?" if self._ids(f"Abc{m} ü{m}") == [*self._ids("Abc"), *self._ids(m), *self._ids("ü"), *self._ids(m)]}
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
@@ -43,6 +45,15 @@ class WordTokenizer:
         return text if any(token.lower() in lowered for token in self._special) else lowered
 
     def _learn(self, words: list[str]) -> None:
+        """Enter ``words``; those that end in a mark are put together from stem and mark."""
+        known = self._words
+        marked = [w for w in words if w[-1] in self._marks and w[:-1].isalpha()]
+        bare = set(words).difference(marked)
+        bare.update([w[:-1] for w in marked], self._marks)
+        self._encode_words([w for w in bare if w not in known])
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in marked])
+
+    def _encode_words(self, words: list[str]) -> None:
         chunks = [words[i : i + _CHUNK] for i in range(0, len(words), _CHUNK)]
         encoded = self._tokenizer.encode_batch([" ".join(chunk) for chunk in chunks], add_special_tokens=False)
         for chunk, encoding in zip(chunks, encoded):
