@@ -4,7 +4,7 @@
 Commands:
 
 * ``load`` reads landed CSV files and appends them to the users table (fail or quarantine).
-* ``run`` is the scheduled run: quarantine load, four reports, allow-list purge into a new folder.
+* ``run`` is the scheduled run: quarantine load, four reports, allow-list purge of the users table.
 * ``generate`` writes synthetic users as a CSV data set.
 * ``stream-load`` loads every file now in the landing folder, one file per micro-batch.
 
@@ -46,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", required=True)
     run.add_argument("--table", required=True)
     run.add_argument("--quarantine", required=True)
-    run.add_argument("--purged-table", required=True, help="new folder for the purged table")
+    run.add_argument("--purged-table", required=True, help="folder that gets a new purged version per run")
     run.add_argument("--as-of", help="report date (default: today, UTC)")
     run.add_argument("--allow", nargs="+", default=None, help="domains the purge keeps")
 
@@ -54,8 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     gen.add_argument("--name-pool", required=True, help="Parquet name pool")
     gen.add_argument("--out", required=True)
     gen.add_argument("-n", type=int, required=True)
-    gen.add_argument("--start", type=_instant, required=True, help="ISO instant, UTC if no zone")
-    gen.add_argument("--end", type=_instant, required=True)
+    gen.add_argument("--start", type=_instant, help="ISO instant, UTC if no zone (default: five years before --end)")
+    gen.add_argument("--end", type=_instant, help="default: now")
     gen.add_argument("--locale", nargs="+", default=["en_US"])
     gen.add_argument("--seed", type=int, default=0)
     gen.add_argument("--overwrite", action="store_true")

@@ -85,13 +85,12 @@ def per_file_load_report(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def dated_lines_with_landing(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct cleaned lines with a signup date, joined to their file's first landing day."""
-    dated = (
-        clean_signups(lines)
-        .where(F.col("signup_date").isNotNull())
-        .select("file_name", "line_no", "signup_date")
-        .dropDuplicates(["file_name", "line_no"])
-    )
+    """Cleaned lines with a signup date, joined to their file's first landing day.
+
+    Lines that were delivered twice are still there twice.
+    """
+    dated = clean_signups(lines).where(F.col("signup_date").isNotNull())
+    dated = dated.select("file_name", "line_no", "signup_date")
     landed = lookup_join(dated, first_landed_day(files), "file_name")
     return landed.where(F.col("landed_day").isNotNull())
 
@@ -104,6 +103,7 @@ def late_lines(lines: DataFrame, files: DataFrame, max_lag_days: int = 2) -> Dat
         .withColumn("days_late", lag)
         .where(F.col("days_late") > max_lag_days)
         .select("file_name", "line_no", "signup_date", "landed_day", "days_late")
+        .dropDuplicates(["file_name", "line_no"])
     )
 
 
@@ -115,6 +115,7 @@ def future_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("days_ahead", ahead)
         .where(F.col("days_ahead") >= 1)
         .select("file_name", "line_no", "signup_date", "landed_day", "days_ahead")
+        .dropDuplicates(["file_name", "line_no"])
     )
 
 

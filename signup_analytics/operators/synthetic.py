@@ -78,8 +78,8 @@ def generate_users(
     spark: SparkSession,
     name_pool: DataFrame,
     n: int,
-    start: dt.datetime,
-    end: dt.datetime,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
     locales: Sequence[str] = ("en_US",),
     seed: int = 0,
     num_partitions: int | None = None,
@@ -87,10 +87,13 @@ def generate_users(
     """``n`` synthetic users: ids 1..n, pool names, unique ASCII emails, epoch-seconds text.
 
     ``signup_date`` is plain decimal text with six fraction digits, between ``start`` and
-    ``end`` inclusive. Naive datetimes are taken as UTC.
+    ``end`` inclusive. Naive datetimes are taken as UTC. By default ``end`` is now and ``start``
+    five years earlier.
     """
     if n < 0:
         raise ValueError("n must be at least 0")
+    end = end or dt.datetime.now(dt.timezone.utc)
+    start = start or end - dt.timedelta(days=5 * 365.25)
     locales = list(locales)
     start_us, end_us = _micros(start), _micros(end)
     if end_us < start_us:
@@ -133,8 +136,10 @@ def generate_users(
         folded = ascii_letters(text)
         return F.when(F.length(folded) > 0, folded).otherwise(F.lit(fallback))
 
-    seconds = F.expr("(__us - pmod(__us, 1000000)) div 1000000")
-    fraction = F.lpad(F.pmod(F.col("__us"), F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
+    # The sign, then the digits of the absolute value: times before 1970 are negative.
+    sign = F.when(F.col("__us") < 0, "-").otherwise("")
+    seconds = F.expr("abs(__us) div 1000000")
+    fraction = F.lpad((F.abs("__us") % MICROS_PER_SECOND).cast("string"), 6, "0")
     return named.select(
         "user_id",
         F.concat_ws(" ", "first", "last").alias("name"),
@@ -146,5 +151,5 @@ def generate_users(
             F.lit("@"),
             F.col("host"),
         ).alias("email"),
-        F.concat(seconds.cast("string"), F.lit("."), fraction).alias("signup_date"),
+        F.concat(sign, seconds.cast("string"), F.lit("."), fraction).alias("signup_date"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signup_analytics.operators import cleaning, contract
 from signup_analytics.plans.values import CLEAN_SIGNUPS_SQL
 from signup_analytics.sources.folder import read_signup_lines, read_stored_users
+from signup_analytics.sources.workspace import stored
 
 _WITH_CLEAN = f"WITH clean AS ({CLEAN_SIGNUPS_SQL})"
 
@@ -112,7 +113,7 @@ def append_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
-    return contract.flag_rows(_batch(spark, folder), read_stored_users(spark, folder))
+    return contract.flag_rows(stored(_batch(spark, folder), "clean-batch"), read_stored_users(spark, folder))
 
 
 def flag_violations(spark: SparkSession, folder: str) -> DataFrame:

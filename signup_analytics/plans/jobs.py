@@ -1,7 +1,7 @@
 """Load jobs: clean a batch of signup lines, check the users-table contract, append.
 
-The contract is checked before anything is written. The flagged batch is checkpointed
-to the session's checkpoint folder first, so the check, the quarantine write and the
+The contract is checked before anything is written. The flagged batch is stored as Parquet
+below the session's checkpoint folder first, so the check, the quarantine write and the
 append all see the same rows, and none of them re-reads the table being appended to.
 
 ``on_violation="fail"`` raises and writes nothing when any row breaks the contract, as a
@@ -12,6 +12,7 @@ pass and writes the others, with their reasons, to a quarantine table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 from signup_analytics.operators import contract, reports, retention
 from signup_analytics.operators.cleaning import clean_signups
 from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, QUARANTINE_SCHEMA, USERS_CONTRACT
-from signup_analytics.sources.tables import append_rows, ensure_table, read_table_at
+from signup_analytics.sources import workspace
+from signup_analytics.sources.tables import (
+    append_rows,
+    as_table_rows,
+    ensure_table,
+    read_table_at,
+    replace_contents,
+)
 
 
 class ContractViolation(Exception):
@@ -54,13 +62,12 @@ def _quarantine_rows(flagged: DataFrame) -> DataFrame:
 def flag_batch(spark: SparkSession, raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Clean ``raw`` lines and flag them against ``stored``.
 
-    The cleaned batch is checkpointed before flagging: the per-key counts, the heavy-key
-    check and the row pass each read it, and reading cleaned Parquet is far cheaper than
-    parsing raw CSV again. The flagged result is checkpointed too, so the check, the
+    The cleaned batch is stored before flagging: the per-key counts read only its key columns,
+    and nothing parses the raw lines again. The flagged result is stored too, so the check, the
     quarantine write and the append see the same rows and never re-read the target table.
     """
-    batch = clean_signups(raw, keep_raw=True).checkpoint(eager=True)
-    return contract.flag_rows(batch, stored, USERS_CONTRACT).checkpoint(eager=True)
+    batch = workspace.stored(clean_signups(raw, keep_raw=True), "clean-batch")
+    return workspace.stored(contract.flag_rows(batch, stored, USERS_CONTRACT), "flagged-batch")
 
 
 def _reason_counts(flagged: DataFrame) -> tuple[int, int, dict[str, int]]:
@@ -137,16 +144,15 @@ def purge_to(
 ) -> tuple[int, int]:
     """Write the survivors of the allow-list purge of ``table_path`` to ``new_path``.
 
-    Returns ``(kept, deleted)``. The table being read is never overwritten; the new folder
-    becomes the table's contents, and purging it again deletes nothing.
+    Returns ``(kept, deleted)``. An existing ``new_path`` is refused, and the table being read
+    stays as it is; ``replace_contents`` can then make the new folder its contents.
     """
     if new_path.rstrip("/") == table_path.rstrip("/"):
         raise ValueError("the purged table must be written to a new folder")
     users = read_table_at(spark, table_path)
     counts = retention.purge_counts(users, allowed).first()
     survivors, _ = retention.purge_domains(users, allowed)
-    append_rows(survivors, new_path)
-    ensure_table(spark, new_path)
+    as_table_rows(survivors).write.mode("errorifexists").parquet(new_path)
     return counts["kept"], counts["deleted"]
 
 
@@ -161,6 +167,10 @@ def ingest_report_purge(
 ) -> RunResult:
     """Quarantine load, the four reports on the loaded table, then the allow-list purge.
 
+    The survivors are written to a new folder below ``purged_path`` and become the contents of
+    the users table, and of ``purged_path`` read as a table. The same call can so be repeated:
+    each run works on what the last one left.
+
     A failed load raises before any report or purge runs. Reports are at most ten rows
     each and are collected before the purge, so they describe the table as loaded.
     """
@@ -172,5 +182,8 @@ def ingest_report_purge(
         "recent_signups": reports.recent_signups(loaded, as_of=as_of, limit=10).collect(),
         "users_in_top_domain": reports.users_in_top_domain(loaded, limit=10).collect(),
     }
-    kept, deleted = purge_to(spark, table_path, purged_path, allowed)
-    return RunResult(load=load, reports=report_rows, deleted=deleted, kept=kept, final_path=purged_path)
+    survivors = f"{purged_path.rstrip('/')}/{uuid.uuid4().hex}"
+    kept, deleted = purge_to(spark, table_path, survivors, allowed)
+    for table in (purged_path, table_path):
+        replace_contents(spark, table, survivors)
+    return RunResult(load=load, reports=report_rows, deleted=deleted, kept=kept, final_path=survivors)

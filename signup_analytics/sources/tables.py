@@ -2,18 +2,41 @@
 
 A table is a folder of Parquet files. Appends add files through Spark's commit
 protocol, so a failed job leaves no partial output, and rows already stored are never
-rewritten. Deleting rows means writing the survivors to a new folder (see
-``operators.retention``); a table is never overwritten while it is being read.
+rewritten. Deleting rows means writing the survivors to a new folder and making that folder
+the table's contents: a log inside the table's folder names it, and every read and append
+through this module follows the log. Earlier contents stay as they were.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signup_analytics.schema import USERS_SCHEMA
 
 
+CONTENTS_SCHEMA = "version bigint, path string"
+
+
+def _latest_contents(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and folder of the current contents; 0 and ``path`` itself if never replaced."""
+    try:
+        log = spark.read.schema(CONTENTS_SCHEMA).parquet(f"{path.rstrip('/')}/_contents")
+    except AnalysisException:
+        return 0, path
+    latest = log.orderBy(F.desc("version")).first()
+    return (latest["version"], latest["path"]) if latest else (0, path)
+
+
+def replace_contents(spark: SparkSession, path: str, new_contents: str) -> None:
+    """Make the finished folder ``new_contents`` what the table at ``path`` holds from now on."""
+    version, _ = _latest_contents(spark, path)
+    entry = spark.createDataFrame([(version + 1, new_contents)], CONTENTS_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_contents")
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType = USERS_SCHEMA) -> DataFrame:
     """Create an empty table with ``schema`` at ``path`` unless one exists; return the table.
 
@@ -25,19 +48,15 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType = USERS_SC
 
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType = USERS_SCHEMA) -> DataFrame:
     """Read the table at ``path`` with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(_latest_contents(spark, path)[1])
 
 
-def append_rows(df: DataFrame, path: str, schema: T.StructType = USERS_SCHEMA) -> None:
-    """Append ``df`` to the table at ``path``, columns taken by name in the table's order."""
-    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
-        "append"
-    ).parquet(path)
+def as_table_rows(df: DataFrame, schema: T.StructType = USERS_SCHEMA) -> DataFrame:
+    """The table's columns of ``df``, taken by name, in the table's order and types."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def create_table_sql(name: str, path: str) -> str:
-    """DDL that registers the users table at ``path`` in the session catalog if absent."""
-    return (
-        f"CREATE TABLE IF NOT EXISTS {name} (user_id BIGINT, name STRING, email STRING, "
-        f"signup_date DATE, domain STRING) USING parquet LOCATION '{path}'"
-    )
+def append_rows(df: DataFrame, path: str, schema: T.StructType = USERS_SCHEMA) -> None:
+    """Append ``df`` to the table at ``path``, columns taken by name in the table's order."""
+    _, contents = _latest_contents(df.sparkSession, path)
+    as_table_rows(df, schema).write.mode("append").parquet(contents)

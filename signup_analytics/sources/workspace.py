@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -24,3 +24,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the checkpoint folder, named after ``label``."""
     return f"{checkpoint_root(spark)}/signup-analytics/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint folder and read back.
+
+    Later steps then read only the columns they need, and see the same rows each time.
+    """
+    path = fresh_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

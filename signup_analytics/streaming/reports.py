@@ -37,6 +37,8 @@ from signup_analytics.sources.folder import read_signup_files, read_signup_lines
 from signup_analytics.sources.workspace import fresh_location
 
 VERSION_COLUMN = "v"
+# Spark's default of seven days would skip files that land late.
+MAX_FILE_AGE = "36500d"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -50,6 +52,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(files_per_trigger))
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(path + "*")
     )
 
@@ -139,7 +142,7 @@ def top_domain_stream(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).groupBy("domain").agg(F.count(F.lit(1)).alias("lines"))
 
 
-ARRIVAL_SCHEMA = "file_name string, landed_at timestamp, redelivery boolean"
+ARRIVAL_SCHEMA = "file_name string, landed_us bigint, redelivery boolean"
 SEEN_SCHEMA = "seen boolean"
 
 
@@ -153,21 +156,24 @@ def file_arrivals_stream(files: DataFrame) -> DataFrame:
     def mark_redeliveries(
         key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(arrivals), ignore_index=True).sort_values("landed_at", kind="stable")
+        frame = pd.concat(list(arrivals), ignore_index=True).sort_values("landed_us", kind="stable")
         seen = state.exists and bool(state.get[0])
         flags = [seen] + [True] * (len(frame) - 1)
         state.update((True,))
         yield pd.DataFrame(
             {
                 "file_name": frame["file_name"].values,
-                "landed_at": frame["landed_at"].values,
+                "landed_us": frame["landed_us"].values,
                 "redelivery": flags,
             }
         )
 
-    return files.select("file_name", "landed_at").groupBy("file_name").applyInPandasWithState(
+    # Microseconds pass through pandas unchanged; timestamps would turn into local time.
+    timed = files.select("file_name", F.unix_micros("landed_at").alias("landed_us"))
+    marked = timed.groupBy("file_name").applyInPandasWithState(
         mark_redeliveries, ARRIVAL_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return marked.select("file_name", F.timestamp_micros("landed_us").alias("landed_at"), "redelivery")
 
 
 def with_file_quality(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
