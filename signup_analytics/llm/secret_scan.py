@@ -155,8 +155,8 @@ def least_levels(counts: dict[tuple[int, int, bool], int], most_false: float) ->
         for level in range(1, LEVELS):
             passing = sum(tested[level:])
             chance = (sum(decoys[level:]) + 1) / (sum(decoys) + 1)
-            # Strings below the level are not random; as many again may have passed by chance.
-            ordinary = min(sum(tested), sum(tested[:level]) / max(1 - chance, 1e-9))
+            # Strings below the level are ordinary; others like them may have passed by chance.
+            ordinary = min(sum(tested), (sum(tested[:level]) + 1) / max(1 - chance, 1e-9))
             if passing and chance * ordinary <= most_false * passing:
                 least = level
                 break
