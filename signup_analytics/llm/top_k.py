@@ -151,6 +151,19 @@ def top_k_join(
     )
 
 
+def query_groups(sizes: dict[int, int], order: list[int], most: int) -> list[tuple[int, int]]:
+    """Per cell, the first group of its queries and the number of groups they are spread over.
+
+    ``sizes`` has the queries per cell. Cells that are neighbours in ``order`` share a group
+    while they are small; a cell with many queries gets groups in proportion.
+    """
+    spans, seen = [(0, 1)] * len(order), 0
+    for cell in order:
+        first, seen = seen // most, seen + sizes.get(cell, 0)
+        spans[cell] = (first, max(1, -(-seen // most) - first))
+    return spans
+
+
 def _top_k_of_size(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
     pivots = np.array([np.frombuffer(row["vector"], dtype=np.float64) for row in sample])
@@ -161,13 +174,14 @@ def _top_k_of_size(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     for row in summary.collect():
         close[row["cell"], row["nth"] - 1] = row["distance"]
 
-    groups = -(-queries.count() // QUERIES_PER_GROUP) or 1
     blocks = -(-placed.count() // ROWS_PER_BLOCK) or 1
-    # Queries of neighbouring pivots share a group.
-    order = np.argsort(np.argsort(pivots[:, 0] if pivots.shape[1] else np.zeros(len(pivots)))).tolist()
-    place = F.get(F.array(*[F.lit(n) for n in order]), F.col("cell"))
-    grouped = _in_cells(queries, pivots).withColumn("part", F.floor(place * groups / len(pivots)).cast("bigint"))
-    grouped = stored(grouped.select("id", "vector", "part"), "queries")
+    located = stored(_in_cells(queries, pivots).select("id", "vector", "cell"), "queries")
+    sizes = {row["cell"]: row["count"] for row in located.groupBy("cell").count().collect()}
+    order = np.argsort(pivots[:, 0] if pivots.shape[1] else np.zeros(len(pivots))).tolist()
+    groups = query_groups(sizes, order, QUERIES_PER_GROUP)
+    span = F.get(F.array(*[F.struct(F.lit(a).alias("first"), F.lit(n).alias("parts")) for a, n in groups]), F.col("cell"))
+    part = span["first"] + F.pmod(F.xxhash64("id"), span["parts"])
+    grouped = located.select("id", "vector", part.cast("bigint").alias("part"))
 
     needed = placed.join(_least_distances(grouped, pivots, close, k), on="cell").where("distance >= least")
     dealt = needed.select("id", "vector", "part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("bigint").alias("block"))

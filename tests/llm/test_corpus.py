@@ -204,7 +204,14 @@ def test_section_tokens_add_up_under_every_rule(docs):
     assert token_counts.attribute(sizes, sections, "share") == pytest.approx([1 + 1 / 3, 1 + 2 / 3])
 
 
-def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
+def test_queries_of_a_full_cell_are_spread_over_groups():
+    assert top_k.query_groups({0: 10, 1: 5000, 2: 10}, [2, 1, 0], 1000) == [(5, 1), (0, 6), (0, 1)]
+
+
+@pytest.mark.parametrize(("group", "block"), [(2_000, 40_000), (1, 90)])
+def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch, group, block):
+    monkeypatch.setattr(top_k, "QUERIES_PER_GROUP", group)
+    monkeypatch.setattr(top_k, "ROWS_PER_BLOCK", block)
     draw = np.random.default_rng(4)
     points = draw.normal(size=(400, 8)).round(2)
     points[50:250] = points[50]
