@@ -3,9 +3,9 @@
 Sources are Structured Streaming file sources over the tables' Parquet data; the checkpoint
 folder records each micro-batch's files and the operators' state, so a restarted query
 resumes without repeating or losing lines. Results are written by ``foreachBatch``:
-complete-mode aggregates as one snapshot folder per batch (``v=<batch id>``, overwritten
-when a batch is replayed), append-mode results as one folder per batch. Readers take the
-latest snapshot or all batches.
+complete-mode aggregates as one snapshot folder per batch (overwritten when a batch is
+replayed) and a list of the finished ones, append-mode results as one folder per batch.
+Readers take the latest snapshot or all batches.
 
 A redelivered file repeats its lines, so counts deduplicate on ``(file_name, line_no)``.
 Without an event-time bound that state holds every line key seen; on a cluster it should
@@ -72,7 +72,9 @@ def run_snapshots(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(f"{out_path}/{VERSION_COLUMN}={batch_id}")
+        result.write.mode("overwrite").parquet(f"{out_path}/snapshots/{batch_id}")
+        written = batch.sparkSession.createDataFrame([(batch_id,)], f"{VERSION_COLUMN} bigint")
+        written.coalesce(1).write.mode("append").parquet(f"{out_path}/written")
 
     query = (
         aggregate.writeStream.outputMode("complete")
@@ -85,10 +87,9 @@ def run_snapshots(
 
 
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    """The snapshot written by the latest batch."""
-    snapshots = spark.read.parquet(out_path)
-    latest = snapshots.agg(F.max(VERSION_COLUMN)).scalar()
-    return snapshots.where(F.col(VERSION_COLUMN) == latest).drop(VERSION_COLUMN)
+    """The snapshot of the latest batch that finished writing; no other one is opened."""
+    latest = spark.read.parquet(f"{out_path}/written").agg(F.max(VERSION_COLUMN)).first()[0]
+    return spark.read.parquet(f"{out_path}/snapshots/{latest}")
 
 
 def run_appends(rows: DataFrame, out_path: str, checkpoint_path: str, output_mode: str = "append") -> None:
