@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signup_analytics.functions import is_valid_email
 from signup_analytics.operators.synthetic import FREE_MAIL_HOSTS, generate_users
 from signup_analytics.plans.jobs import ContractViolation, ingest, purge_to
+from signup_analytics.plans.storage import generate_user_dataset
 from signup_analytics.schema import RAW_COLUMNS, USERS_SCHEMA
 from signup_analytics.sources.csv_files import read_csv_table, read_landed_csv, write_csv
 from signup_analytics.sources.folder import read_name_pool
@@ -43,6 +44,14 @@ def test_csv_roundtrip_keeps_values(spark, scratch):
     assert read_csv_table(spark, path, USERS_SCHEMA).count() == 2
 
 
+def test_a_generated_data_set_reads_back_whole(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    back = generate_user_dataset(spark, folder)
+    assert back.columns == list(RAW_COLUMNS)
+    assert back.count() == spark.read.parquet(f"{folder}/stored_users.parquet").count()
+    assert back.where(~is_valid_email(F.col("email"))).count() == 0
+
+
 def test_landed_files_bind_by_header_and_tolerate_ragged_rows(spark, scratch):
     root = f"{scratch}/landing"
     os.makedirs(f"{root}/2024/01/02")
