@@ -32,8 +32,9 @@ from signup_analytics.operators.skew import lookup_join
 
 PERMUTATIONS = 128
 BITS = 2
-# Estimates are off by 0.03 or so; pairs this far below the least similarity are dropped.
-MARGIN = 0.15
+# Estimates are off by 0.04 or so; pairs this far below the least similarity are dropped,
+# which hits fewer than one link in ten million.
+MARGIN = 0.25
 BLOCK = 400
 
 

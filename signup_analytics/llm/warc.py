@@ -299,7 +299,7 @@ def page_records(
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest id is
     a response and the others are revisits that refer to it and carry no payload; smaller
     payloads are always responses. A null html is an empty payload. Repeated rows with the
-    smallest id are all responses.
+    smallest id are all responses. A null id counts as larger than all others.
     """
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
     named = pages.select(
@@ -313,10 +313,10 @@ def page_records(
         .where("rows > 1")
     )
     joined = lookup_join(named, repeated, "payload_digest", rows_column="rows", salt_columns=["id"])
-    again = F.coalesce(F.col("first") != F.col("id"), F.lit(False))
+    again = F.coalesce(F.col("first") != F.col("id"), F.col("first").isNotNull())
 
     def record_id(name: str):
-        return F.concat(F.lit("urn:page:"), F.col(name).cast("string"))
+        return F.concat(F.lit("urn:page:"), F.coalesce(F.col(name).cast("string"), F.lit("")))
 
     return joined.select(
         record_id("id").alias("record_id"),
@@ -330,8 +330,8 @@ def page_records(
 
 
 def page_id(record_id: F.Column) -> F.Column:
-    """The page id in a record id written by ``page_records``."""
-    return F.substring_index(record_id, ":", -1).cast("bigint")
+    """The page id in a record id written by ``page_records``; null for a page without one."""
+    return F.substring_index(record_id, ":", -1).try_cast("bigint")
 
 
 def write_archives(records: DataFrame, path: str) -> None:

@@ -65,6 +65,21 @@ def test_near_duplicates_equal_all_pairs(docs, width, percent):
     }
 
 
+def test_the_estimate_lets_links_at_the_least_similarity_through(spark):
+    draw = np.random.default_rng(3)
+    size = (20_000, near_duplicates.PERMUTATIONS)
+    one, other = draw.integers(0, 4, size), draw.integers(0, 4, size)
+    other = np.where(draw.random(size) < 0.8, one, other)
+
+    def packed(minima: np.ndarray) -> list[bytes]:
+        bits = np.stack([minima >> 1, minima & 1], axis=2).reshape(len(minima), -1)
+        return [row.tobytes() for row in np.packbits(bits.astype(np.uint8), axis=1)]
+
+    rows = [(i, -i, a, b) for i, (a, b) in enumerate(zip(packed(one), packed(other)))]
+    pairs = spark.createDataFrame(rows, "id bigint, other bigint, bits binary, other_bits binary")
+    assert near_duplicates.similar_bits(pairs, 0.8 - near_duplicates.MARGIN).count() == len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
@@ -249,6 +264,18 @@ def test_archives_give_back_every_page_and_filters_reach_them(spark, scratch):
         spark.conf.unset("spark.sql.python.filterPushdown.enabled")
 
 
+def test_pages_without_an_id_are_archived_too(spark):
+    pages = spark.createDataFrame(
+        [(None, "u", "b" * 100), (None, None, "a" * 100), (3, "u", "a" * 100)], "page_id bigint, url string, html string"
+    )
+    read = warc.archive_and_reread(pages).select(
+        warc.page_id(F.col("record_id")), "record_type", warc.page_id(F.col("refers_to"))
+    )
+    assert sorted(map(tuple, read.collect()), key=str) == [
+        (3, "response", None), (None, "response", None), (None, "revisit", 3)
+    ]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
