@@ -189,22 +189,36 @@ def with_file_quality(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def watermarked_daily_counts(lines: DataFrame, landed: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Daily counts by signup time that are final once the watermark passes the day.
+    """Counts by signup day and by the day they were seen on, final once the watermark passes.
 
-    Lines dated after the day their file landed are left out: an impossible future date
-    would otherwise push the watermark ahead and drop every honest line after it. Lines
-    arriving later than ``lateness`` behind the newest signup time are dropped.
-    Deduplication is bounded by the same watermark.
+    A line is seen at its signup time. One dated after the day its file landed is seen on
+    that day instead: an impossible future date would otherwise push the watermark ahead and
+    drop every honest line after it. Lines arriving later than ``lateness`` behind the newest
+    time seen are dropped. Deduplication is bounded by the same watermark.
+    ``final_daily_counts`` adds the rows up.
     """
     clean = clean_signups(lines, keep_raw=True).where(F.col("signup_date").isNotNull())
-    timed = clean.join(landed, "file_name").where(F.col("signup_date") <= F.col("landed_day"))
-    timed = timed.withColumn("signup_at", F.timestamp_seconds(whole_number(F.col("raw_signup_date"))))
+    landing = F.timestamp_seconds(F.unix_date("landed_day").cast("bigint") * 86_400)
+    signup_at = F.timestamp_seconds(whole_number(F.col("raw_signup_date")))
+    seen_at = F.when(F.col("signup_date") > F.col("landed_day"), landing).otherwise(signup_at)
     return (
-        timed.withWatermark("signup_at", lateness)
+        clean.join(landed, "file_name", "left")
+        .withColumn("seen_at", seen_at)
+        .withWatermark("seen_at", lateness)
         .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-        .groupBy(F.window("signup_at", "1 day"))
+        .groupBy(F.window("seen_at", "1 day"), "signup_date")
         .agg(F.count(F.lit(1)).alias("user_count"))
-        .select(utc_day_of_timestamp(F.col("window.start")).alias("signup_date"), "user_count")
+        .select(utc_day_of_timestamp(F.col("window.start")).alias("seen_on"), "signup_date", "user_count")
+    )
+
+
+def final_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Signups per day from the batches of ``watermarked_daily_counts``, for days that are final."""
+    rows = all_batches(spark, out_path, "seen_on date, signup_date date, user_count bigint")
+    return (
+        rows.where(F.col("signup_date") <= rows.agg(F.max("seen_on")).scalar())
+        .groupBy("signup_date")
+        .agg(F.sum("user_count").alias("user_count"))
     )
 
 
@@ -265,9 +279,7 @@ def stream_signups_per_day_watermarked(spark: SparkSession, folder: str, latenes
     landed = first_landed_day(read_signup_files(spark, folder))
     counts = watermarked_daily_counts(table_stream(spark, folder, "signup_lines"), landed, lateness)
     run_appends(counts, out, ckpt)
-    return all_batches(spark, out, "signup_date date, user_count bigint")
-
-
+    return final_daily_counts(spark, out)
 
 
 _DISTINCT_CLEAN = f"""
