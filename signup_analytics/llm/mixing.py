@@ -75,13 +75,15 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    drawn_by: Column | None = None,
     seed: int = 11,
 ) -> DataFrame:
     """Per document, how often the mix takes it.
 
     Returns ``id_column``, ``size`` (words of the text), ``source_size`` and ``target``
     (words of its source: there, and wanted) and ``copies``. ``quality`` is the sampling
-    weight, above 0; by default ``plain_text_weight``. The document at the end of a budget
+    weight, above 0; by default ``plain_text_weight``. ``drawn_by`` is what the random draw
+    is hashed from, by default the id. The document at the end of a budget
     is taken if at least half of it fits, so a source misses its target by half a document
     at most. A null or empty text has size 0. Repeated rows are separate documents that
     draw the same key. An empty table gives no rows. Other columns are ignored.
@@ -91,7 +93,7 @@ def mix_sources(
         F.col(id_column).alias("__id"),
         source_key(F.col(source_column)).alias("__source"),
         word_count(text).alias("size"),
-        (-F.ln(uniform(F.lit(seed), F.col(id_column))) / (quality if quality is not None else plain_text_weight(text))).alias("__key"),
+        (-F.ln(uniform(F.lit(seed), F.col(id_column) if drawn_by is None else drawn_by)) / (quality if quality is not None else plain_text_weight(text))).alias("__key"),
     )
     targets = source_targets(sizes, weights, share, most_epochs)
     ordered = running_totals(
