@@ -1,22 +1,26 @@
 """Find secrets in texts: known shapes, and strings that pass a battery of randomness tests.
 
-Long runs of key characters that mix letters and digits are tested for randomness in the
-encoding they seem to be in: a chi-squared test that all symbols are equally likely, a runs
+Long runs of key characters with letters in them are tested for randomness in the encoding
+they seem to be in: a chi-squared test that all symbols are equally likely, a runs
 test and a serial-correlation test, combined by Fisher's method. A generated key passes;
 ordinary strings mostly fail, but the shorter they are, the more of them pass by chance.
 
-How many do is measured on the corpus itself. Long words of letters alone go through the
-same tests as decoys. For each class of lengths, the least combined p-value is chosen at
-which the share of false finds expected from the decoys stays below a limit, and classes
-without such a value report nothing.
+How many do is measured on the corpus itself. Short words of a text, run together, go
+through the same tests as decoys. For each class of lengths, the least combined p-value is
+chosen at which the share of false finds expected from the decoys stays below a limit, and
+classes without such a value report nothing. Runs without digits, among which long words
+are common, are judged apart from those with digits. Every string counts once, however
+often it is copied.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,7 +34,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Only padding may follow a value, so that the value in NAME=value is a run of its own.
+RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:=+(?![A-Za-z0-9+/_=-]))?")
+SHORT_WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{1,15}(?![A-Za-z0-9+/_=-])")
 
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
@@ -92,8 +98,27 @@ def _length_class(length: int) -> int:
     return sum(length >= start for start in LENGTHS) - 1
 
 
+def decoy(text: str) -> str | None:
+    """Short words of a text, run together to the length at which some class starts."""
+    length = LENGTHS[zlib.crc32(text[:1000].encode("utf-8", "surrogatepass")) % len(LENGTHS)]
+    joined = "".join(SHORT_WORD.findall(text[:1000])).lower()
+    return joined[:length] if len(joined) >= length else None
+
+
+def _tested(body: str, start: int, end: int, is_decoy: bool) -> dict:
+    return {
+        "start": start,
+        "end": end,
+        "lengths": _length_class(len(body)),
+        "level": min(int(randomness(body) * LEVELS), LEVELS - 1),
+        "decoy": is_decoy,
+        "digits": any(c.isdigit() for c in body),
+        "key": int.from_bytes(blake2b(body.encode(), digest_size=8).digest(), signed=True),
+    }
+
+
 def scan_text(text: str) -> tuple[list[dict], list[dict]]:
-    """Known secrets of a text, and its long runs with their test results.
+    """Known secrets of a text, and its long runs and a decoy with their test results.
 
     Matches of a kind do not overlap; places are code points, ends exclusive.
     """
@@ -107,22 +132,26 @@ def scan_text(text: str) -> tuple[list[dict], list[dict]]:
         known += [(2, m.start(), m.end()) for m in HEX.finditer(text)]
     for start, end in runs:
         body = text[start:end]
-        decoy = body.isalpha()
-        mixed = not decoy and any(c.isdigit() for c in body) and any(c.isalpha() for c in body)
-        if decoy or mixed and not any(s < end and start < e for _, s, e in known):
-            level = min(int(randomness(body) * LEVELS), LEVELS - 1)
-            tested.append({"start": start, "end": end, "lengths": _length_class(end - start), "level": level, "decoy": decoy})
+        if any(c.isalpha() for c in body) and not any(s < end and start < e for _, s, e in known):
+            tested.append(_tested(body, start, end, False))
+    if ordinary := decoy(text):
+        tested.append(_tested(ordinary, 0, 0, True))
     return [{"kind": k, "start": s, "end": e} for k, s, e in known], tested
 
 
 def _scanned(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     known = "array<struct<kind:int,start:int,end:int>>"
-    tested = "array<struct<start:int,end:int,lengths:int,level:int,decoy:boolean>>"
+    tested = "array<struct<start:int,end:int,lengths:int,level:int,decoy:boolean,digits:boolean,key:bigint>>"
     kind = docs.schema[id_column].dataType.simpleString()
     place = [("start", pa.int32()), ("end", pa.int32())]
     known_type = pa.list_(pa.struct([("kind", pa.int32()), *place]))
     tested_type = pa.list_(
-        pa.struct([*place, ("lengths", pa.int32()), ("level", pa.int32()), ("decoy", pa.bool_())])
+        pa.struct(
+            [
+                *place, ("lengths", pa.int32()), ("level", pa.int32()), ("decoy", pa.bool_()),
+                ("digits", pa.bool_()), ("key", pa.int64()),
+            ]
+        )
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +173,12 @@ def least_levels(counts: dict[tuple[int, int, bool], int], most_false: float) ->
     """Per class of lengths, the level from which finds are reported; ``LEVELS`` for none.
 
     ``counts`` has the number of strings by class, level and decoy. The chance that an
-    ordinary string reaches a level comes from the decoys of this class and all shorter
-    ones, which errs on the side of too many false finds.
+    ordinary string reaches a level comes from the decoys of the same class, which have its
+    least length and so err on the side of too many false finds.
     """
     chosen = []
     for lengths in range(len(LENGTHS)):
-        decoys = [sum(counts.get((c, v, True), 0) for c in range(lengths + 1)) for v in range(LEVELS)]
+        decoys = [counts.get((lengths, v, True), 0) for v in range(LEVELS)]
         tested = [counts.get((lengths, v, False), 0) for v in range(LEVELS)]
         least = LEVELS
         for level in range(1, LEVELS):
@@ -174,14 +203,19 @@ def find_secrets(
     repeated rows are scanned separately; an empty table gives no rows.
     """
     scanned = stored(_scanned(docs, id_column, text_column), "secrets")
-    tested = scanned.select(F.explode("tested").alias("t")).groupBy("t.lengths", "t.level", "t.decoy").count()
-    counts = {(row["lengths"], row["level"], row["decoy"]): row["count"] for row in tested.collect()}
-    least = F.array(*[F.lit(level) for level in least_levels(counts, most_false)])
+    strings = scanned.select(F.explode("tested").alias("t")).select("t.lengths", "t.level", "t.decoy", "t.digits", "t.key")
+    rows = strings.distinct().groupBy("lengths", "level", "decoy", "digits").count().collect()
+
+    def least(digits: bool) -> Column:
+        """The least level per class, for runs with or without digits."""
+        used = [row for row in rows if row["decoy"] or row["digits"] == digits]
+        counts = {(row["lengths"], row["level"], row["decoy"]): row["count"] for row in used}
+        return F.array(*[F.lit(level) for level in least_levels(counts, most_false)])
 
     def span(start: Column, kind: Column, end: Column) -> Column:
         return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
 
-    random = F.filter("tested", lambda t: ~t["decoy"] & (t["level"] >= F.get(least, t["lengths"])))
+    random = F.filter("tested", lambda t: ~t["decoy"] & (t["level"] >= F.get(F.when(t["digits"], least(True)).otherwise(least(False)), t["lengths"])))
     spans = F.concat(
         F.transform("known", lambda s: span(s["start"], s["kind"], s["end"])),
         F.transform(random, lambda t: span(t["start"], F.lit(KINDS.index("random")), t["end"])),

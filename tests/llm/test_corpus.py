@@ -162,6 +162,23 @@ def test_secrets_are_found_by_place_and_redacted(spark):
     assert clean == {0: 'é my [secret]" and [secret].', 1: "token: ab; [secret]", 2: None, 3: "a secret garden"}
 
 
+def test_random_values_behind_a_name_are_found(spark):
+    # Made-up credentials.
+    draw = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    texts, places = [prose(draw, 60) for _ in range(600)], {}
+    for i in range(60):
+        name, symbols = [("AWS_SECRET_ACCESS_KEY", letters + "0123456789+/"), ("GITHUB_PAT", letters)][i % 2]
+        start = len(texts[i]) + len(name) + 2
+        texts[i] += f" {name}={''.join(draw.choices(symbols, k=40))} {prose(draw, 5)}"
+        places[i] = f"random:{start}:{start + 40}"
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", secret_scan.spans_text(F.col("secrets")).alias("s")).collect()}
+    for kind in (0, 1):
+        assert sum(spans[i] == places[i] for i in range(kind, 60, 2)) >= 24
+    assert not any(spans[i] for i in range(60, 600))
+
+
 def test_random_strings_are_reported_only_where_decoys_fail():
     draw = random.Random(1)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
