@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signup_analytics.llm.texts import SPACE_PATTERN, SYMBOL_PATTERN, WORD_PATTERN
+from signup_analytics.operators.skew import lookup_join
 
 BUCKETS = 1 << 13
 REPEAT_WINDOW = 8
@@ -58,15 +59,15 @@ def bucket_weights(
 ) -> list[float]:
     """log(trusted share / corpus share) of every bucket, each count raised by 1.
 
-    Every document counts for the corpus; those whose id is in ``trusted``, which is
-    broadcast and must be bounded, count for the trusted texts as well. The result has one
-    number per bucket, whatever the size of the corpus.
+    Every document counts for the corpus; those whose id is in ``trusted`` count for the
+    trusted texts as well. The result has one number per bucket, whatever the size of the
+    corpus.
     """
-    good = F.broadcast(trusted.select(id_column).distinct().withColumn("__trusted", F.lit(1)))
+    good = trusted.select(id_column).distinct().withColumn("__trusted", F.lit(1))
     grams = _once(
         _hashes(_words(F.col(text_column))), lambda hashes: F.concat(hashes, _joined(hashes, 1))
     )
-    seen = docs.select(id_column, text_column).join(good, on=id_column, how="left")
+    seen = lookup_join(docs.select(id_column, text_column), good, id_column)
     counts = (
         seen.select("__trusted", F.explode(grams).alias("__hash"))
         .select("__trusted", _bucket(F.col("__hash"), buckets).alias("bucket"))
@@ -132,8 +133,7 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Per document: base counts, ``likeness``, ``base_failed`` and ``kept``.
 
-    ``trusted`` has the ids of texts known to be good and must be small enough to
-    broadcast. A document fails the base rules with fewer than 20 words, or if more than
+    ``trusted`` has the ids of texts known to be good. A document fails the base rules with fewer than 20 words, or if more than
     30 % of its words are in runs of 8 words that repeat. It is kept if it passes them and
     its likeness reaches ``least_likeness``. A null or empty text has no words, a likeness
     of 0, and fails. Equal texts get equal results; an empty table gives no rows.
@@ -185,7 +185,6 @@ def apply_quality_rules(
     )
 
 
-def trusted_ids(labels: DataFrame, most: int = 20_000, id_column: str = "doc_id") -> DataFrame:
-    """Up to ``most`` ids of documents labelled good, picked by hash."""
-    good = labels.where("quality = 1").select(id_column).distinct()
-    return good.orderBy(F.xxhash64(id_column), id_column).limit(most)
+def trusted_ids(labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The ids of all documents labelled good."""
+    return labels.where("quality = 1").select(id_column).distinct()

@@ -131,6 +131,11 @@ def test_base_counts_of_the_quality_rules(spark, docs):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def test_all_good_labels_are_trusted(spark):
+    labels = spark.range(30_000).selectExpr("id as doc_id", "cast(id % 6 > 0 as int) as quality")
+    assert quality_rules.trusted_ids(labels).count() == 25_000
+
+
 def test_the_classifier_tells_held_out_documents_apart(spark, data_root):
     rows = queries.quality_scores(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id"
