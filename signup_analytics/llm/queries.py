@@ -17,6 +17,7 @@ from signup_analytics.llm import (
     sharding,
     token_counts,
     top_k,
+    toxicity,
     warc,
 )
 from signup_analytics.sources.folder import read_table
@@ -25,6 +26,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SOURCE_SHARE = 1.5
 SHARDS = 16
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.7
 
 
 def packing_tokenizer() -> str:
@@ -132,3 +134,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         warc.page_id(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned without the labels of held-out ones."""
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, folder, "labels")
+    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels.where(~held))
+    return scores.select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
