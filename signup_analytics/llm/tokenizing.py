@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -14,6 +15,16 @@ _ODD_SPACE = re.compile("[\x1c-\x1f]")
 _CHUNK = 2000
 
 
+def _ends_in_letter(stem: str) -> bool:
+    """True if a word of letters still ends in one once the tokenizer has normalised it.
+
+    Some letters end in a combining sign then, which may share a token with a mark after it.
+    """
+    if not stem.isalpha():
+        return False
+    return stem.isascii() or unicodedata.normalize("NFC", stem).lower()[-1].isalpha()
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and joins nothing across it.
 
@@ -47,7 +58,7 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         """Enter ``words``; those that end in a mark are put together from stem and mark."""
         known = self._words
-        marked = [w for w in words if w[-1] in self._marks and w[:-1].isalpha()]
+        marked = [w for w in words if w[-1] in self._marks and _ends_in_letter(w[:-1])]
         bare = set(words).difference(marked)
         bare.update([w[:-1] for w in marked], self._marks)
         self._encode_words([w for w in bare if w not in known])
