@@ -5,10 +5,11 @@ they seem to be in: a chi-squared test that all symbols are equally likely, a ru
 test and a serial-correlation test, combined by Fisher's method. A generated key passes;
 ordinary strings mostly fail, but the shorter they are, the more of them pass by chance.
 
-How many do is measured on the corpus itself. Short words of a text, run together, go
-through the same tests as decoys. For each class of lengths, the least combined p-value is
+How many do is measured on the corpus itself. Short words from anywhere in a text, run
+together, go through the same tests as decoys. For each class of lengths, the least combined p-value is
 chosen at which the share of false finds expected from the decoys stays below a limit, and
-classes without such a value report nothing. Runs without digits, among which long words
+classes without such a value report nothing. A class with few decoys is judged by those of
+all classes. Runs without digits, among which long words
 are common, are judged apart from those with digits. Every string counts once, however
 often it is copied.
 """
@@ -21,6 +22,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,7 @@ ENCODINGS = tuple(
 # Lengths from which a class of lengths starts, and steps on the scale of p-values.
 LENGTHS = (16, 20, 24, 32, 40, 64)
 LEVELS = 20
+FEWEST_DECOYS = 30
 
 
 def _tail(z: float) -> float:
@@ -99,10 +102,20 @@ def _length_class(length: int) -> int:
 
 
 def decoy(text: str) -> str | None:
-    """Short words of a text, run together to the length at which some class starts."""
-    length = LENGTHS[zlib.crc32(text[:1000].encode("utf-8", "surrogatepass")) % len(LENGTHS)]
-    joined = "".join(SHORT_WORD.findall(text[:1000])).lower()
-    return joined[:length] if len(joined) >= length else None
+    """Short words of a text, run together to the length at which some class starts.
+
+    They are taken from a place drawn by checksum on, if need be up to the end and then from
+    the beginning.
+    """
+    drawn = zlib.crc32(text.encode("utf-8", "surrogatepass"))
+    length = LENGTHS[drawn % len(LENGTHS)]
+    start = drawn // len(LENGTHS) % max(len(text), 1)
+    joined = ""
+    for match in chain(SHORT_WORD.finditer(text, start), SHORT_WORD.finditer(text, 0, start)):
+        joined += match[0]
+        if len(joined) >= length:
+            return joined[:length].lower()
+    return None
 
 
 def _tested(body: str, start: int, end: int, is_decoy: bool) -> dict:
@@ -177,8 +190,10 @@ def least_levels(counts: dict[tuple[int, int, bool], int], most_false: float) ->
     least length and so err on the side of too many false finds.
     """
     chosen = []
+    pooled = [sum(counts.get((lengths, v, True), 0) for lengths in range(len(LENGTHS))) for v in range(LEVELS)]
     for lengths in range(len(LENGTHS)):
         decoys = [counts.get((lengths, v, True), 0) for v in range(LEVELS)]
+        decoys = decoys if sum(decoys) >= FEWEST_DECOYS else pooled
         tested = [counts.get((lengths, v, False), 0) for v in range(LEVELS)]
         least = LEVELS
         for level in range(1, LEVELS):
