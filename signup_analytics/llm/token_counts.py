@@ -14,6 +14,7 @@ With sections that cover the text, the counts add up to the text's tokens under
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -27,6 +28,25 @@ RULES = ("most", "first", "share")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space as the split pattern knows it, in runs too long for its engine.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def encode_whole(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of ``text``, however long its runs of white space are.
+
+    The split pattern makes such a run one piece, without its last character if a word
+    follows. So long runs are cut out there and encoded as the pieces they are.
+    """
+    tokens, start = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        tokens += encoding.encode_ordinary(text[start : blank.start()])
+        tokens += encoding._encode_single_piece(text[blank.start() : end])
+        start = end
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding for a rank file's content, and the bytes in each of its tokens."""
@@ -108,7 +128,7 @@ def count_section_tokens(
                     if not text.isascii():
                         data = np.frombuffer(text.encode(), dtype=np.uint8)
                         places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[found]
-                    tokens = np.array(encoding.encode_ordinary(text), dtype=np.int64)
+                    tokens = np.array(encode_whole(encoding, text), dtype=np.int64)
                     rows.append(np.full(len(found), row))
                     numbers.append(np.arange(len(found)))
                     spans.append(found)

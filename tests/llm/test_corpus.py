@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from signup_analytics.llm import mixing, near_duplicates, packing, quality_model, quality_rules
 from signup_analytics.llm import queries, secret_scan, sharding, token_counts, top_k, warc
+from signup_analytics.llm.tokenizing import WordTokenizer
 from signup_analytics.llm.components import connected_components
 
 SPACE = "\x20\x09-\x0D"
@@ -184,6 +186,24 @@ def test_random_values_behind_a_name_are_found(spark):
     assert not any(spans[i] for i in range(60, 600))
 
 
+def test_random_keys_are_found_behind_a_long_numeric_beginning(spark):
+    # Made-up credentials.
+    draw = random.Random(9)
+    numbers = " ".join(str(draw.randrange(10_000)) for _ in range(300))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts = [f"{numbers} {prose(draw, 60)}" for _ in range(400)]
+    texts[:60] = [f"{text} {''.join(draw.choices(letters, k=40))}" for text in texts[:60]]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    counts = {r.doc_id: r.n for r in found.select("doc_id", F.size("secrets").alias("n")).collect()}
+    assert sum(counts[i] for i in range(60)) >= 48
+    assert not any(counts[i] for i in range(60, 400))
+
+
+def test_classes_with_few_decoys_are_judged_by_all():
+    decoys = {(2, 0, True): 1000}
+    assert secret_scan.least_levels({**decoys, (4, 10, False): 50}, 0.05)[4] == 1
+
+
 def test_random_strings_are_reported_only_where_decoys_fail():
     draw = random.Random(1)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -216,6 +236,15 @@ def test_packed_pieces_are_the_tokenizers_and_fill_sequences(docs):
     assert max(used.values()) <= 256 and sum(sorted(used.values())[:2]) > 256
 
 
+def test_every_letter_before_a_mark_gets_the_tokenizers_ids():
+    with open(queries.packing_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    letters = [chr(c) for c in range(0x3000) if chr(c).isalpha()]
+    texts = ["BELEDİYESİ, ANKARA", *[" ".join(f"x{letter}{mark}" for mark in ".,;:!?") for letter in letters]]
+    want = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert WordTokenizer(definition).encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in want]
+
+
 def test_the_fullest_combination_is_found():
     draw = random.Random(3)
     for _ in range(60):
@@ -241,6 +270,45 @@ def test_section_tokens_add_up_under_every_rule(docs):
     assert token_counts.attribute(sizes, sections, "share") == pytest.approx([1 + 1 / 3, 1 + 2 / 3])
 
 
+def test_long_blank_runs_are_counted_like_short_ones(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + "a"), (2, None)], "doc_id bigint, text string")
+    counted = {r.doc_id: r.n_tokens for r in token_counts.count_section_tokens(docs, path).collect()}
+    assert counted[1] > 0 and counted[2] == 0
+    assert token_counts.count_section_tokens(docs.limit(0), path).count() == 0
+    with open(path, encoding="ascii") as file:
+        encoding, _ = token_counts._encoding(file.read())
+    monkeypatch.setattr(token_counts, "LONG_BLANK", re.compile(token_counts.LONG_BLANK.pattern.replace("50000", "3")))
+    for text in ("a   b", "a \t\n  b\n\n\n", " \n\n\n x   .", "    ", "\t\t\t\tq \x85\xa0\u3000\u3000z", "no blank"):
+        assert token_counts.encode_whole(encoding, text) == encoding.encode_ordinary(text)
+
+
+def test_likeness_keeps_texts_like_trusted_ones(spark):
+    draw = random.Random(12)
+    good = [prose(draw, 80) for _ in range(150)]
+    junk = [" ".join(f"{draw.choice(WORDS)}{draw.choice(['###', '&&&', '%%%'])}" for _ in range(80)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(good + junk)), "doc_id bigint, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 150, 2)], "doc_id bigint")
+    kept = {r.doc_id for r in quality_rules.apply_quality_rules(docs, trusted).where("kept").collect()}
+    assert kept == set(range(150))
+    buckets = 1 << 15
+    rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs, trusted, buckets=buckets).collect()}
+
+    def grams(text: str) -> list[tuple]:
+        words = text.split()
+        return [*[(w,) for w in words], *[tuple(words[i : i + 2]) for i in range(len(words))]]
+
+    everything, liked = Counter(), Counter()
+    for i, text in enumerate(good + junk):
+        everything.update(grams(text))
+        liked.update(grams(text) if i < 150 and i % 2 == 0 else [])
+    n_all, n_good = sum(everything.values()) + buckets, sum(liked.values()) + buckets
+    # Without hashing; a few n-grams that share a bucket shift a mean only a little.
+    for i, text in enumerate(good + junk):
+        ratios = [np.log((liked[g] + 1) / n_good) - np.log((everything[g] + 1) / n_all) for g in grams(text)]
+        assert rows[i].likeness == pytest.approx(np.mean(ratios), abs=0.15)
+
+
 def test_queries_of_a_full_cell_are_spread_over_groups():
     assert top_k.query_groups({0: 10, 1: 5000, 2: 10}, [2, 1, 0], 1000) == [(5, 1), (0, 6), (0, 1)]
 
