@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from signup_analytics.functions.numbers import today_utc
 from signup_analytics.operators.skew import key_counts, lookup_join
 from signup_analytics.schema import USERS_COLUMNS, USERS_CONTRACT, TableContract
+from signup_analytics.sources.workspace import stored
 
 
 def reason_vocabulary(contract: TableContract = USERS_CONTRACT) -> list[str]:
@@ -117,44 +118,50 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def key_facts(batch: DataFrame, stored_rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that break a rule: ``key``, ``rows`` in the batch, ``dup`` and ``stored``."""
+    counts = key_counts(batch, key)
+    hits = _stored_hits(stored_rows, batch, key, counts).withColumn("stored", F.lit(True))
+    facts = counts.join(hits, on=key, how="left").where("rows >= 2 or stored")
+    return facts.select(key, "rows", (F.col("rows") >= 2).alias("dup"), F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
+def row_reasons(contract: TableContract = USERS_CONTRACT) -> dict[str, Column]:
+    """The rules a row can break by itself, each with its condition."""
+    checks = {f"null_{c}": F.col(c).isNull() for c in contract.not_null}
+    return checks | {f"long_{c}": too_long(c, n) for c, n in contract.max_length.items()}
+
+
+def reason_list(checks: dict[str, Column]) -> Column:
+    """The names of the conditions that hold, sorted."""
+    return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in sorted(checks)]))
+
+
+def attach_reasons(
+    batch: DataFrame, facts: dict[str, DataFrame], contract: TableContract = USERS_CONTRACT
+) -> DataFrame:
+    """The batch with its ``reasons``, given the ``key_facts`` of every unique key."""
+    flagged, checks = batch, row_reasons(contract)
+    total = batch.agg(F.count(F.lit(1))).scalar()
+    for key, found in facts.items():
+        lookup = found.select(key, "rows", F.col("dup").alias(f"__dup_{key}"), F.col("stored").alias(f"__stored_{key}"))
+        flagged = lookup_join(flagged, lookup, key, rows_column="rows", total=total, salt_columns=batch.columns)
+        for rule in ("dup", "stored"):
+            checks[f"{rule}_{key}"] = F.coalesce(F.col(f"__{rule}_{key}"), F.lit(False))
+    return flagged.select(*batch.columns, reason_list(checks).alias("reasons"))
+
+
 def flag_rows(
-    batch: DataFrame, stored: DataFrame, contract: TableContract = USERS_CONTRACT
+    batch: DataFrame, stored_rows: DataFrame, contract: TableContract = USERS_CONTRACT
 ) -> DataFrame:
     """The batch with a ``reasons`` array: every contract rule the row breaks, sorted.
 
-    Rows that pass get an empty array. Per unique key, a lookup table holds the keys that
-    are duplicated in the batch or already stored; it is attached to the rows with
-    ``lookup_join``.
+    Rows that pass get an empty array. Per unique key, the values that are duplicated in the
+    batch or already stored are found once and written down; ``lookup_join`` then attaches
+    them to the rows.
     """
-    flagged = batch
-    total = batch.agg(F.count(F.lit(1))).scalar()
-    for key in contract.unique:
-        counts = key_counts(batch, key)
-        facts = counts.join(
-            _stored_hits(stored, batch, key, counts).withColumn("__stored", F.lit(True)), on=key, how="left"
-        ).where((F.col("rows") >= 2) | F.col("__stored").isNotNull())
-        lookup = facts.select(
-            key,
-            "rows",
-            (F.col("rows") >= 2).alias(f"__dup_{key}"),
-            F.col("__stored").isNotNull().alias(f"__stored_{key}"),
-        )
-        flagged = lookup_join(
-            flagged, lookup, key, rows_column="rows", total=total, salt_columns=batch.columns
-        )
-
-    checks: dict[str, Column] = {}
-    for c in contract.not_null:
-        checks[f"null_{c}"] = F.col(c).isNull()
-    for c, n in contract.max_length.items():
-        checks[f"long_{c}"] = too_long(c, n)
-    for k in contract.unique:
-        checks[f"dup_{k}"] = F.coalesce(F.col(f"__dup_{k}"), F.lit(False))
-        checks[f"stored_{k}"] = F.coalesce(F.col(f"__stored_{k}"), F.lit(False))
-    reasons = F.array_compact(
-        F.array(*[F.when(checks[r], F.lit(r)) for r in sorted(checks)])
-    )
-    return flagged.select(*batch.columns, reasons.alias("reasons"))
+    facts = {key: stored(key_facts(batch, stored_rows, key), f"{key}-facts") for key in contract.unique}
+    return attach_reasons(batch, facts, contract)
 
 
 def violations(flagged: DataFrame) -> DataFrame:

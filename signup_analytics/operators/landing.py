@@ -4,7 +4,7 @@ A redelivered file repeats its lines exactly, so line-level figures count each
 ``(file_name, line_no)`` once. Deduplication is a shuffle on that pair, which spreads even
 the largest file over all tasks; per-file totals are then partial aggregates. Lines meet
 their file's landing day through ``lookup_join``, so one very large file does not load a
-single task.
+single task; as long as there are not too many files, their days are simply broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from signup_analytics.operators.cleaning import clean_signups
 from signup_analytics.operators.skew import lookup_join
 
 
+# File arrivals up to which landing days are broadcast: a few dozen megabytes.
+MOST_BROADCAST_FILES = 200_000
+
+
 def file_deliveries(files: DataFrame) -> DataFrame:
     """One row per file name: deliveries, first and last landing time."""
     return files.groupBy("file_name").agg(
@@ -91,8 +95,10 @@ def dated_lines_with_landing(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     dated = clean_signups(lines).where(F.col("signup_date").isNotNull())
     dated = dated.select("file_name", "line_no", "signup_date")
-    landed = lookup_join(dated, first_landed_day(files), "file_name")
-    return landed.where(F.col("landed_day").isNotNull())
+    days = first_landed_day(files)
+    if files.limit(MOST_BROADCAST_FILES + 1).count() <= MOST_BROADCAST_FILES:
+        return dated.join(F.broadcast(days), on="file_name")
+    return lookup_join(dated, days, "file_name").where(F.col("landed_day").isNotNull())
 
 
 def late_lines(lines: DataFrame, files: DataFrame, max_lag_days: int = 2) -> DataFrame:

@@ -12,22 +12,34 @@ pass and writes the others, with their reasons, to a quarantine table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from signup_analytics.operators import contract, reports, retention
 from signup_analytics.operators.cleaning import clean_signups
-from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, QUARANTINE_SCHEMA, USERS_CONTRACT
+from signup_analytics.operators.deliveries import (
+    DELIVERIES_SCHEMA,
+    LEDGER_SCHEMA,
+    fingerprints,
+    of_files,
+    replace_deliveries,
+)
+from signup_analytics.operators.upsert import merge_signups, table_changes
+from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, QUARANTINE_SCHEMA, USERS_CONTRACT, USERS_SCHEMA
 from signup_analytics.sources import workspace
 from signup_analytics.sources.tables import (
     append_rows,
     as_table_rows,
+    contents_log,
     ensure_table,
     read_table_at,
     replace_contents,
+    rewrite_table,
 )
 
 
@@ -156,6 +168,86 @@ def purge_to(
     return counts["kept"], counts["deleted"]
 
 
+def purge_table(spark: SparkSession, table_path: str, allowed=DEFAULT_ALLOWED_DOMAINS) -> tuple[int, int]:
+    """Purge the users table by the allow-list: its survivors become its contents.
+
+    Returns ``(kept, deleted)``.
+    """
+    survivors = f"{table_path.rstrip('/')}/_purged/{uuid.uuid4().hex}"
+    counts = purge_to(spark, table_path, survivors, allowed)
+    replace_contents(spark, table_path, survivors)
+    return counts
+
+
+def merge_into(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
+    """Upsert raw signup lines into the users table (see ``operators.upsert``); returns the table."""
+    users = ensure_table(spark, table_path)
+    return rewrite_table(spark, table_path, merge_signups(users, raw))
+
+
+def export_changes(spark: SparkSession, before: DataFrame, after: DataFrame, path: str) -> DataFrame:
+    """Write what changed between two states of the users table as JSON files; returns the changes.
+
+    Applying them to a copy of ``before`` by ``user_id`` gives ``after``. Each row is one line;
+    nulls are written out, so that they differ from missing fields.
+    """
+    changes = table_changes(as_table_rows(before), as_table_rows(after))
+    changes.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(changes.schema).json(path)
+
+
+def load_deliveries(spark: SparkSession, raw: DataFrame, files: DataFrame, table_path: str, ledger_path: str) -> int:
+    """Load landed files; one that was loaded before is replaced if its content has changed.
+
+    ``files`` names the files delivered, also those without a line. The users table ends as if
+    every file had held only its last delivery. ``ledger_path`` keeps the lines in force with
+    the reasons against them, and the content of each file. Returns how many files were new
+    or changed; an identical delivery changes nothing.
+    """
+    lines_path, known_path = (f"{ledger_path.rstrip('/')}/{name}" for name in ("lines", "deliveries"))
+    _finish_deliveries(spark, table_path, lines_path, known_path)
+    deliveries_schema, ledger_schema = (T.StructType.fromDDL(d) for d in (DELIVERIES_SCHEMA, LEDGER_SCHEMA))
+    users = ensure_table(spark, table_path)
+    ledger = ensure_table(spark, lines_path, ledger_schema)
+    known = ensure_table(spark, known_path, deliveries_schema)
+    lines = raw.dropDuplicates(["file_name", "line_no"])
+    seen = fingerprints(lines, files)
+    changed = workspace.stored(seen.join(known, on=["file_name", "fingerprint"], how="left_anti"), "changed-files")
+    count = changed.count()
+    if count:
+        new_users, new_ledger = replace_deliveries(users, ledger, of_files(lines, changed)[0], changed)
+        others = known.join(changed.select("file_name"), on="file_name", how="left_anti")
+        written = {name: workspace.fresh_location(spark, name) for name in ("users", "deliveries")}
+        as_table_rows(new_users).write.parquet(written["users"])
+        as_table_rows(others.unionByName(changed), deliveries_schema).write.parquet(written["deliveries"])
+        # The ledger's entry decides: the other tables follow it, if need be in the next run.
+        rewrite_table(spark, lines_path, new_ledger, ledger_schema, note=json.dumps(written))
+        _finish_deliveries(spark, table_path, lines_path, known_path)
+    return count
+
+
+def _finish_deliveries(spark: SparkSession, table_path: str, lines_path: str, known_path: str) -> None:
+    """Bring users and deliveries to the state that the ledger's last entry names, once."""
+    latest = contents_log(spark, lines_path).orderBy(F.desc("version")).first()
+    if latest is None:
+        return
+    written = json.loads(latest["note"])
+    targets = ((table_path, "users", USERS_SCHEMA), (known_path, "deliveries", T.StructType.fromDDL(DELIVERIES_SCHEMA)))
+    for path, name, schema in targets:
+        if contents_log(spark, path).where(F.array_contains("folders", written[name])).isEmpty():
+            replace_contents(spark, path, written[name], schema)
+
+
+def report(users: DataFrame, as_of: dt.date | str | None = None) -> dict[str, list[Row]]:
+    """The four reports of a run, at most ten rows each."""
+    return {
+        "signups_per_day": reports.signups_per_day(users, limit=10).collect(),
+        "distinct_domains": reports.distinct_domains(users, limit=10).collect(),
+        "recent_signups": reports.recent_signups(users, as_of=as_of, limit=10).collect(),
+        "users_in_top_domain": reports.users_in_top_domain(users, limit=10).collect(),
+    }
+
+
 def ingest_report_purge(
     spark: SparkSession,
     raw: DataFrame,
@@ -169,19 +261,13 @@ def ingest_report_purge(
 
     The survivors are written to a new folder below ``purged_path`` and become the contents of
     the users table, and of ``purged_path`` read as a table. The same call can so be repeated:
-    each run works on what the last one left.
+    each run works on what the last one left. Later loads do not change ``purged_path``.
 
     A failed load raises before any report or purge runs. Reports are at most ten rows
     each and are collected before the purge, so they describe the table as loaded.
     """
     load = ingest(spark, raw, table_path, on_violation="quarantine", quarantine_path=quarantine_path)
-    loaded = read_table_at(spark, table_path)
-    report_rows = {
-        "signups_per_day": reports.signups_per_day(loaded, limit=10).collect(),
-        "distinct_domains": reports.distinct_domains(loaded, limit=10).collect(),
-        "recent_signups": reports.recent_signups(loaded, as_of=as_of, limit=10).collect(),
-        "users_in_top_domain": reports.users_in_top_domain(loaded, limit=10).collect(),
-    }
+    report_rows = report(read_table_at(spark, table_path), as_of)
     survivors = f"{purged_path.rstrip('/')}/{uuid.uuid4().hex}"
     kept, deleted = purge_to(spark, table_path, survivors, allowed)
     for table in (purged_path, table_path):
