@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--table", required=True)
     stream.add_argument("--quarantine", required=True)
     stream.add_argument("--state", required=True, help="folder for stream progress")
-    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--files-per-batch", type=int, help="most files loaded together; all by default")
     return parser
 
 

@@ -15,8 +15,8 @@ from signup_analytics.operators.skew import lookup_join
 from signup_analytics.sources.workspace import stored
 
 
-def _least(links: DataFrame, node: str, near: str, name: str) -> DataFrame:
-    """``links`` with the smallest ``near`` of each ``node`` as ``name``."""
+def with_least(links: DataFrame, node: str, near: str, name: str) -> DataFrame:
+    """``links`` with the smallest ``near`` of each ``node`` as ``name``, however often a node occurs."""
     least = links.groupBy(node).agg(F.min(near).alias(name), F.count(F.lit(1)).alias("__rows"))
     total = links.agg(F.count(F.lit(1))).scalar()
     return lookup_join(links, least, node, rows_column="__rows", total=total)
@@ -27,9 +27,9 @@ def _contract(links: DataFrame) -> DataFrame:
     both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).union(
         links.select(F.col("low").alias("node"), F.col("high").alias("near"))
     )
-    seen = _least(both, "node", "near", "least").where("near > node")
+    seen = with_least(both, "node", "near", "least").where("near > node")
     large = seen.select(F.col("near").alias("high"), F.least("node", "least").alias("low")).distinct()
-    rooted = _least(large, "high", "low", "root")
+    rooted = with_least(large, "high", "low", "root")
     # Both ends of a link now point at the root.
     pointed = [F.struct(F.col(end).alias("high"), F.col("root").alias("low")) for end in ("high", "low")]
     return rooted.select(F.inline(F.array(*pointed))).where("high > low").distinct()

@@ -74,6 +74,28 @@ def _expanded_pool(pool: DataFrame, locales: Sequence[str]) -> tuple[DataFrame,
     return expanded, totals
 
 
+def with_names(rows: DataFrame, name_pool: DataFrame, locales: Sequence[str], seed: int) -> DataFrame:
+    """``rows`` with a ``first`` and ``last`` name of one locale, drawn by ``seed`` and ``user_id``.
+
+    Names come up as often as their weights in the pool say.
+    """
+    locales = list(locales)
+    pool, totals = _expanded_pool(name_pool, locales)
+    missing = [(loc, k) for loc in locales for k in ("first", "last") if (loc, k) not in totals]
+    if missing:
+        raise ValueError(f"the name pool has no entries for {missing}")
+    if sum(totals.values()) <= BROADCAST_POOL_LIMIT:
+        pool = F.broadcast(pool)
+    locale = F.element_at(F.array(*[F.lit(x) for x in locales]), (_draw(seed, "locale", len(locales)) + 1).cast("int"))
+    named = rows.withColumn("locale", locale)
+    for kind in ("first", "last"):
+        weights = F.create_map(*[x for loc in locales for x in (F.lit(loc), F.lit(totals[(loc, kind)]))])
+        names = pool.where(F.col("kind") == kind).select("locale", F.col("ticket").alias("__ticket"), F.col("value").alias(kind))
+        ticket = _draw(seed, kind, F.element_at(weights, F.col("locale")))
+        named = named.withColumn("__ticket", ticket).join(names, ["locale", "__ticket"]).drop("__ticket")
+    return named.drop("locale")
+
+
 def generate_users(
     spark: SparkSession,
     name_pool: DataFrame,
@@ -94,43 +116,17 @@ def generate_users(
         raise ValueError("n must be at least 0")
     end = end or dt.datetime.now(dt.timezone.utc)
     start = start or end - dt.timedelta(days=5 * 365.25)
-    locales = list(locales)
     start_us, end_us = _micros(start), _micros(end)
     if end_us < start_us:
         raise ValueError("end must not be before start")
-    pool, totals = _expanded_pool(name_pool, locales)
-    missing = [(loc, k) for loc in locales for k in ("first", "last") if (loc, k) not in totals]
-    if missing:
-        raise ValueError(f"the name pool has no entries for {missing}")
-    if sum(totals.values()) <= BROADCAST_POOL_LIMIT:
-        pool = F.broadcast(pool)
-
     ids = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", "user_id")
-    locale = F.element_at(F.array(*[F.lit(x) for x in locales]), (_draw(seed, "locale", len(locales)) + 1).cast("int"))
-    rows = ids.withColumn("locale", locale)
-
-    def total_for(kind: str) -> Column:
-        weights = F.create_map(*[x for loc in locales for x in (F.lit(loc), F.lit(totals[(loc, kind)]))])
-        return F.element_at(weights, F.col("locale"))
-
-    rows = rows.withColumns(
+    hosts = F.array(*[F.lit(h) for h in FREE_MAIL_HOSTS])
+    named = with_names(ids, name_pool, locales, seed).withColumns(
         {
-            "first_ticket": _draw(seed, "first", total_for("first")),
-            "last_ticket": _draw(seed, "last", total_for("last")),
-            "host": F.element_at(
-                F.array(*[F.lit(h) for h in FREE_MAIL_HOSTS]),
-                (_draw(seed, "host", len(FREE_MAIL_HOSTS)) + 1).cast("int"),
-            ),
+            "host": F.element_at(hosts, (_draw(seed, "host", len(FREE_MAIL_HOSTS)) + 1).cast("int")),
             "__us": F.lit(start_us) + _draw(seed, "time", end_us - start_us + 1),
         }
     )
-    firsts = pool.where(F.col("kind") == "first").select(
-        "locale", F.col("ticket").alias("first_ticket"), F.col("value").alias("first")
-    )
-    lasts = pool.where(F.col("kind") == "last").select(
-        "locale", F.col("ticket").alias("last_ticket"), F.col("value").alias("last")
-    )
-    named = rows.join(firsts, ["locale", "first_ticket"]).join(lasts, ["locale", "last_ticket"])
 
     def letters_or(text: Column, fallback: str) -> Column:
         folded = ascii_letters(text)

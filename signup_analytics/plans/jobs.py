@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signup_analytics.functions import utc_day_of_timestamp
 from signup_analytics.operators import contract, reports, retention
+from signup_analytics.operators import quarantine as quarantined
 from signup_analytics.operators.cleaning import clean_signups
 from signup_analytics.operators.deliveries import (
     DELIVERIES_SCHEMA,
@@ -29,9 +31,13 @@ from signup_analytics.operators.deliveries import (
     of_files,
     replace_deliveries,
 )
+from signup_analytics.operators.mailboxes import one_per_mailbox
+from signup_analytics.operators.skew import lookup_join
+from signup_analytics.operators.synthetic import generate_users
 from signup_analytics.operators.upsert import merge_signups, table_changes
 from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, QUARANTINE_SCHEMA, USERS_CONTRACT, USERS_SCHEMA
 from signup_analytics.sources import workspace
+from signup_analytics.sources.csv_files import read_landed_csv, write_csv
 from signup_analytics.sources.tables import (
     append_rows,
     as_table_rows,
@@ -40,6 +46,7 @@ from signup_analytics.sources.tables import (
     read_table_at,
     replace_contents,
     rewrite_table,
+    table_folders,
 )
 
 
@@ -110,7 +117,11 @@ def load_flagged(
     if bad and on_violation == "fail":
         raise ContractViolation(reason_rows)
     if bad:
-        _quarantine_rows(flagged).write.mode(quarantine_mode).parquet(quarantine_path)
+        rows = _quarantine_rows(flagged)
+        if quarantine_mode == "append":
+            append_rows(rows, quarantine_path, QUARANTINE_SCHEMA)
+        else:
+            rows.write.mode(quarantine_mode).parquet(quarantine_path)
     if good:
         append_rows(contract.accepted_rows(flagged, USERS_CONTRACT), table_path)
     return LoadResult(appended=good, quarantined=bad, reason_rows=reason_rows)
@@ -185,6 +196,90 @@ def merge_into(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFram
     return rewrite_table(spark, table_path, merge_signups(users, raw))
 
 
+def replay_quarantine(spark: SparkSession, table_path: str, quarantine_path: str) -> int:
+    """Append quarantined users that pass a second look (see ``operators.quarantine``).
+
+    Their lines leave the quarantine, the others stay with their current reasons. Returns how
+    many users were appended; a second run appends none.
+    """
+    quarantine = read_table_at(spark, quarantine_path, QUARANTINE_SCHEMA)
+    rescued, left = quarantined.replay(quarantine, read_table_at(spark, table_path))
+    rescued, left = workspace.stored(rescued, "rescued"), workspace.stored(left, "quarantine")
+    append_rows(rescued, table_path)
+    rewrite_table(spark, quarantine_path, left, QUARANTINE_SCHEMA)
+    return rescued.count()
+
+
+def normalize_users(spark: SparkSession, table_path: str, merged_path: str) -> DataFrame:
+    """Bring the users table to one user per mailbox; returns the users with their ``merged_ids``.
+
+    ``merged_path`` gets a row per id given up: ``merged_id`` and the ``user_id`` that remains.
+    """
+    users = workspace.stored(one_per_mailbox(read_table_at(spark, table_path)), "mailboxes")
+    users.select(F.explode("merged_ids").alias("merged_id"), "user_id").write.parquet(merged_path)
+    rewrite_table(spark, table_path, users)
+    return users
+
+
+def monthly_runs(
+    spark: SparkSession, raw: DataFrame, files: DataFrame, table_path: str, quarantine_path: str, allowed=DEFAULT_ALLOWED_DOMAINS
+) -> DataFrame:
+    """Load, report and purge month by month, each run on the table the last one left.
+
+    A run loads the files that first landed in its UTC month. Returns one row per run with
+    its counts. A run works on a branch of the users table and takes effect in one step
+    together with its counts, so a job that stops can be started again: finished months are
+    skipped, and an unfinished one begins anew.
+    """
+    month = F.trunc(utc_day_of_timestamp(F.min("landed_at")), "month").alias("run_month")
+    landed = workspace.stored(files.groupBy("file_name").agg(month), "landing-months")
+    lines_path = workspace.fresh_location(spark, "lines-by-month")
+    lines = raw.dropDuplicates(["file_name", "line_no"])
+    lookup_join(lines, landed, "file_name").where("run_month is not null").write.partitionBy("run_month").parquet(lines_path)
+    by_month = spark.read.schema(lines.schema.add("run_month", "date")).parquet(lines_path)
+    done = {json.loads(r["note"])["run_month"] for r in contents_log(spark, table_path).where("note is not null").collect()}
+    ensure_table(spark, table_path)
+    for row in landed.groupBy("run_month").count().orderBy("run_month").collect():
+        first = row["run_month"]
+        if first.isoformat() in done:
+            continue
+        branch, survivors = (workspace.fresh_location(spark, name) for name in ("run", "survivors"))
+        replace_contents(spark, branch, table_folders(spark, table_path))
+        held = f"{quarantine_path.rstrip('/')}/{first.isoformat()}-{uuid.uuid4().hex}"
+        load = ingest(spark, by_month.where(F.col("run_month") == first).drop("run_month"), branch, on_violation="quarantine", quarantine_path=held)
+        last = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+        reported = report(read_table_at(spark, branch), last)
+        kept, deleted = purge_to(spark, branch, survivors, allowed)
+        run = {
+            "run_month": first.isoformat(), "files": row["count"], "appended": load.appended, "quarantined": load.quarantined,
+            "deleted": deleted, "users_after": kept, "quarantine": held, "reports": reported,
+        }
+        replace_contents(spark, table_path, survivors, note=json.dumps(run, default=str))
+    counts = "run_month date, files bigint, appended bigint, quarantined bigint, deleted bigint, users_after bigint"
+    return contents_log(spark, table_path).where("note is not null").select(F.from_json("note", counts).alias("run")).select("run.*")
+
+
+def rehearse(
+    spark: SparkSession, name_pool: DataFrame, n: int, folder: str, as_of: dt.datetime | None = None,
+    locales=("en_US",), seed: int = 0, allowed=DEFAULT_ALLOWED_DOMAINS,
+) -> DataFrame:
+    """The whole workflow on ``n`` synthetic users, in a new ``folder``: generate, load, report, purge.
+
+    Users sign up in the five years up to ``as_of`` (default now). They are written as CSV and
+    loaded into a new table, which must reject nobody. Returns the users as loaded and
+    whether the purge ``kept`` them. The same arguments give the same rows.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    data, table = f"{folder.rstrip('/')}/csv", f"{folder.rstrip('/')}/users"
+    write_csv(generate_users(spark, name_pool, n, end=as_of, locales=locales, seed=seed), data)
+    ingest(spark, read_landed_csv(spark, data), table, on_violation="fail")
+    loaded = read_table_at(spark, table)
+    report(loaded, as_of.astimezone(dt.timezone.utc).date())
+    purge_table(spark, table, allowed)
+    left = read_table_at(spark, table).select("user_id", F.lit(True).alias("kept"))
+    return loaded.join(left, on="user_id", how="left").select(*loaded.columns, F.coalesce("kept", F.lit(False)).alias("kept"))
+
+
 def export_changes(spark: SparkSession, before: DataFrame, after: DataFrame, path: str) -> DataFrame:
     """Write what changed between two states of the users table as JSON files; returns the changes.
 

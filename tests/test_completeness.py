@@ -14,7 +14,7 @@ from signup_analytics.schema import RAW_COLUMNS
 from signup_analytics.sources.csv_files import read_landed_csv
 from signup_analytics.sources.folder import read_name_pool
 from signup_analytics.sources.tables import read_table_at
-from signup_analytics.streaming.ingest import file_key, run_stream_ingest
+from signup_analytics.streaming.ingest import run_stream_ingest, verdict_path
 from signup_analytics.streaming.reports import file_arrivals_stream, run_appends
 
 HEADER = "user_id,name,email,signup_date\n"
@@ -69,15 +69,17 @@ def test_a_file_dated_long_before_the_others_is_loaded_after_a_restart(spark, sc
 def test_an_interrupted_stream_load_is_completed(spark, scratch):
     _land(f"{scratch}/landing", "a.csv", HEADER + "".join(map(_line, range(1, 7))))
     assert _stream(spark, scratch) == [1, 2, 3, 4, 5, 6]
-    verdicts = f"{scratch}/state/flagged/{file_key('a.csv')}"
+    verdicts = verdict_path(f"{scratch}/state", 0)
     # A copy of the state in which the verdicts were half written and nothing was loaded.
     for half in ("verdicts", "append"):
         other = f"{scratch}/{half}"
         flagged = spark.read.parquet(verdicts)
         kept = flagged.where("user_id <= 3") if half == "verdicts" else flagged
-        kept.write.parquet(f"{other}/state/flagged/{file_key('a.csv')}")
+        staged = verdict_path(f"{other}/state", 0)
+        kept.write.parquet(staged)
+        spark.read.parquet(f"{verdicts}-files").write.parquet(f"{staged}-files")
         if half == "verdicts":
-            os.remove(f"{other}/state/flagged/{file_key('a.csv')}/_SUCCESS")
+            os.remove(f"{staged}/_SUCCESS")
         else:
             read_table_at(spark, f"{scratch}/users").where("user_id <= 2").write.parquet(f"{other}/users")
         _land(f"{other}/landing", "a.csv", HEADER + "".join(map(_line, range(1, 7))))
