@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signup_analytics.llm.texts import SPACE_PATTERN, SYMBOL_PATTERN, WORD_PATTERN
-from signup_analytics.operators.skew import lookup_join
 
-BUCKETS = 1 << 13
+# Buckets for the n-grams of all texts: several per trusted text, within these limits. More
+# would have to leave the plan for a table, which every n-gram of the corpus would have to meet.
+FEWEST_BUCKETS = 1 << 13
+MOST_BUCKETS = 1 << 15
+BUCKETS_PER_TEXT = 8
 REPEAT_WINDOW = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -63,18 +66,18 @@ def bucket_weights(
     trusted texts as well. The result has one number per bucket, whatever the size of the
     corpus.
     """
-    good = trusted.select(id_column).distinct().withColumn("__trusted", F.lit(1))
-    grams = _once(
-        _hashes(_words(F.col(text_column))), lambda hashes: F.concat(hashes, _joined(hashes, 1))
-    )
-    seen = lookup_join(docs.select(id_column, text_column), good, id_column)
-    counts = (
-        seen.select("__trusted", F.explode(grams).alias("__hash"))
-        .select("__trusted", _bucket(F.col("__hash"), buckets).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("all"), F.count("__trusted").alias("good"))
-        .collect()
+    grams = F.transform(
+        _once(_hashes(_words(F.col(text_column))), lambda hashes: F.concat(hashes, _joined(hashes, 1))),
+        lambda h: _bucket(h, buckets).cast("smallint"),
     )
+
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.explode("__grams").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+
+    # Only bucket numbers move to meet the trusted ids, in the same way for few and for many.
+    numbered = docs.select(id_column, grams.alias("__grams"))
+    good = numbered.join(trusted.select(id_column).distinct().hint("shuffle_hash"), on=id_column, how="left_semi")
+    counts = count(numbered, "all").join(count(good, "good"), on="bucket", how="left").na.fill(0, ["good"]).collect()
     found = {row["bucket"]: row for row in counts}
     n_all = sum(row["all"] for row in counts) + buckets
     n_good = sum(row["good"] for row in counts) + buckets
@@ -128,16 +131,19 @@ def apply_quality_rules(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
     least_likeness: float = LEAST_LIKENESS,
 ) -> DataFrame:
     """Per document: base counts, ``likeness``, ``base_failed`` and ``kept``.
 
-    ``trusted`` has the ids of texts known to be good. A document fails the base rules with fewer than 20 words, or if more than
-    30 % of its words are in runs of 8 words that repeat. It is kept if it passes them and
+    ``trusted`` has the ids of texts known to be good. A document fails the base rules with
+    fewer than 20 words, or if more than 30 % of its words are in runs of 8 words that repeat. It is kept if it passes them and
     its likeness reaches ``least_likeness``. A null or empty text has no words, a likeness
     of 0, and fails. Equal texts get equal results; an empty table gives no rows.
     """
+    if buckets is None:
+        wanted = BUCKETS_PER_TEXT * trusted.count()
+        buckets = min(max(1 << wanted.bit_length(), FEWEST_BUCKETS), MOST_BUCKETS)
     ratios = bucket_weights(docs, trusted, id_column=id_column, text_column=text_column, buckets=buckets)
     weights = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     text = F.coalesce(F.col(text_column), F.lit(""))
