@@ -7,7 +7,8 @@ fills it best; those pieces are then removed.
 Pieces of equal length are interchangeable, so the search needs only the number of pieces
 per length, a table that does not grow with the data. A combination is repeated as often
 as the counts allow, which keeps the plan short. Spark then numbers the pieces of each
-length and looks up their places in the plan.
+length and looks up their places in the plan. Token ids take no part in that; they meet
+their places once, at the end.
 """
 
 from __future__ import annotations
@@ -140,16 +141,20 @@ def pack_documents(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    pieces = stored(
-        tokenized_pieces(
-            docs, definition, capacity=capacity, end_id=end_id, id_column=id_column,
-            text_column=text_column, keep_ids=keep_ids,
-        ),
-        "pieces",
+    pieces = tokenized_pieces(
+        docs, definition, capacity=capacity, end_id=end_id, id_column=id_column,
+        text_column=text_column, keep_ids=keep_ids,
     )
+    columns = pieces.columns
+    if keep_ids:
+        pieces = pieces.withColumn("__row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
+    # Rows may lack an id or share it, so pieces of one length are told apart by their row.
+    narrow = pieces.select("__row", "length") if keep_ids else pieces
+    order = ["__row"] if keep_ids else [id_column, "piece"]
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = docs.sparkSession.sparkContext.broadcast(_lookup(plan_sequences(counts, capacity)))
-    numbered = running_totals(pieces, ["length"], [id_column, "piece"], {"nth": F.lit(1).cast("bigint")})
+    numbered = running_totals(narrow, ["length"], order, {"nth": F.lit(1).cast("bigint")})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = places.value
@@ -166,7 +171,9 @@ def pack_documents(
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.drop("nth_before", "nth_total").schema)
     packed = numbered.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
-    return packed.select(*pieces.columns, "sequence_id", "offset")
+    if keep_ids:
+        packed = pieces.join(packed.drop("length"), on="__row")
+    return packed.select(*columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
