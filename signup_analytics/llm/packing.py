@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from signup_analytics.llm.ordered import running_totals, stored
 from signup_analytics.llm.tokenizing import word_tokenizer
@@ -85,15 +86,20 @@ def _lookup(plan: list[tuple[int, dict[int, int]]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
+def _as_type(packed: list[bytes], old: str, new: str) -> list[bytes]:
+    """Packed numbers of type ``old`` as numbers of type ``new``."""
+    return packed if old == new else [np.frombuffer(ids, dtype=old).astype(new).tobytes() for ids in packed]
+
+
 def tokenized_pieces(
     docs: DataFrame, definition: str, *, capacity: int = CAPACITY, end_id: int = 1,
-    id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False,
+    id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False, id_type: str = "<u4",
 ) -> DataFrame:
     """Per piece of a document: ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
     A document is its token ids and ``end_id``; one longer than ``capacity`` is cut into
     pieces of that length, the last of which may be shorter. ``keep_ids`` adds ``ids``,
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned numbers, by default of 32 bits.
     """
     names = [id_column, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -119,7 +125,7 @@ def tokenized_pieces(
                     pa.array(starts, pa.int64()),
                     pa.array([len(part) // 4 for part in parts], pa.int64()),
                     pa.array([zlib.crc32(part) for part in parts], pa.int64()),
-                    *[pa.array(parts, pa.binary())] * keep_ids,
+                    *[pa.array(_as_type(parts, "<u4", id_type), pa.binary()) for _ in range(keep_ids)],
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -141,9 +147,11 @@ def pack_documents(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    # Two bytes hold the ids of most vocabularies, which halves what is stored and moved.
+    short = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16
     pieces = tokenized_pieces(
         docs, definition, capacity=capacity, end_id=end_id, id_column=id_column,
-        text_column=text_column, keep_ids=keep_ids,
+        text_column=text_column, keep_ids=keep_ids, id_type="<u2" if short else "<u4",
     )
     columns = pieces.columns
     if keep_ids:
@@ -171,9 +179,18 @@ def pack_documents(
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.drop("nth_before", "nth_total").schema)
     packed = numbered.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
-    if keep_ids:
-        packed = pieces.join(packed.drop("length"), on="__row")
-    return packed.select(*columns, "sequence_id", "offset")
+    if not keep_ids:
+        return packed.select(*columns, "sequence_id", "offset")
+    joined = pieces.join(packed.drop("length"), on="__row").select(*columns, "sequence_id", "offset")
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                ids = pa.array(_as_type(batch.column("ids").to_pylist(), "<u2", "<u4"), pa.binary())
+                yield batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
+
+    return joined.mapInArrow(widen, joined.schema) if short else joined
 
 
 def sequences(packed: DataFrame) -> DataFrame:
