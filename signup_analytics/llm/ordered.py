@@ -18,10 +18,13 @@ from signup_analytics.sources.workspace import fresh_location
 _PART = "__part"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet below the shared checkpoint folder and read back."""
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder and read back.
+
+    ``compression`` is a Parquet codec; by default the session's.
+    """
     path = fresh_location(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

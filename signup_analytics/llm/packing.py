@@ -156,7 +156,8 @@ def pack_documents(
     columns = pieces.columns
     if keep_ids:
         pieces = pieces.withColumn("__row", F.monotonically_increasing_id())
-    pieces = stored(pieces, "pieces")
+    # Token ids repeat too far apart for a quick codec, but some are far more common than others.
+    pieces = stored(pieces, "pieces", compression="zstd")
     # Rows may lack an id or share it, so pieces of one length are told apart by their row.
     narrow = pieces.select("__row", "length") if keep_ids else pieces
     order = ["__row"] if keep_ids else [id_column, "piece"]
