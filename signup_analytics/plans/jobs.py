@@ -31,11 +31,12 @@ from signup_analytics.operators.deliveries import (
     of_files,
     replace_deliveries,
 )
+from signup_analytics.operators.erasure import people_to_erase, without_people
 from signup_analytics.operators.mailboxes import one_per_mailbox
 from signup_analytics.operators.skew import lookup_join
 from signup_analytics.operators.synthetic import generate_users
 from signup_analytics.operators.upsert import merge_signups, table_changes
-from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, QUARANTINE_SCHEMA, USERS_CONTRACT, USERS_SCHEMA
+from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, LINES_SCHEMA, QUARANTINE_SCHEMA, USERS_CONTRACT, USERS_SCHEMA
 from signup_analytics.sources import workspace
 from signup_analytics.sources.csv_files import read_landed_csv, write_csv
 from signup_analytics.sources.tables import (
@@ -221,6 +222,34 @@ def normalize_users(spark: SparkSession, table_path: str, merged_path: str) -> D
     return users
 
 
+def erase_people(spark: SparkSession, requests: DataFrame, table_path: str, lines_path: str, quarantine_path: str) -> LoadResult:
+    """Erase the users in ``requests`` so that loading the landed lines again does not bring them back.
+
+    They and all who share their mailbox leave the users table, the archived lines at
+    ``lines_path`` and the quarantine. The remaining lines are then loaded again, since some
+    were only rejected for lines or users now gone; these leave the quarantine. The users
+    table changes last, so a job that stopped can be run again. Once it has finished, an erased
+    id may belong to someone else. Earlier states of the three tables stay in their folders,
+    for their owner to delete.
+    """
+    users = read_table_at(spark, table_path)
+    people = workspace.stored(people_to_erase(users, requests), "people-to-erase")
+    archive = read_table_at(spark, lines_path, LINES_SCHEMA)
+    lines = rewrite_table(spark, lines_path, without_people(archive, people), LINES_SCHEMA)
+
+    branch, rejected_path = (workspace.fresh_location(spark, name) for name in ("remaining-users", "rejected"))
+    as_table_rows(users.join(people, on="user_id", how="left_anti")).write.parquet(branch)
+    ensure_table(spark, rejected_path, QUARANTINE_SCHEMA)
+    load = ingest(spark, lines, branch, on_violation="quarantine", quarantine_path=rejected_path)
+
+    place = ["file_name", "line_no"]
+    passed = lines.select(*place).join(read_table_at(spark, rejected_path, QUARANTINE_SCHEMA), on=place, how="left_anti")
+    quarantine = without_people(read_table_at(spark, quarantine_path, QUARANTINE_SCHEMA), people, "raw_user_id")
+    rewrite_table(spark, quarantine_path, quarantine.join(passed, on=place, how="left_anti"), QUARANTINE_SCHEMA)
+    replace_contents(spark, table_path, branch)
+    return load
+
+
 def monthly_runs(
     spark: SparkSession, raw: DataFrame, files: DataFrame, table_path: str, quarantine_path: str, allowed=DEFAULT_ALLOWED_DOMAINS
 ) -> DataFrame:

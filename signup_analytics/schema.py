@@ -23,6 +23,11 @@ USERS_SCHEMA = T.StructType(
     ]
 )
 
+# Landed lines as they are archived: where each came from, and its fields as text.
+LINES_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType(), True), T.StructField("line_no", T.IntegerType(), True), *RAW_SCHEMA.fields]
+)
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),

@@ -16,7 +16,7 @@ from signup_analytics.operators.quarantine import second_reading
 from signup_analytics.operators.upsert import table_changes
 from signup_analytics.plans import jobs
 from signup_analytics.plans.storage import rehearse_full_run
-from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, QUARANTINE_SCHEMA, USERS_SCHEMA
+from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, LINES_SCHEMA, QUARANTINE_SCHEMA, USERS_SCHEMA
 from signup_analytics.sources.folder import read_name_pool, read_stored_users
 from signup_analytics.sources.tables import append_rows, ensure_table, read_table_at
 from signup_analytics.streaming.ingest import run_stream_ingest
@@ -207,3 +207,24 @@ def test_files_that_land_together_are_loaded_by_name(spark, scratch):
     assert [r[:2] for r in users_of(spark, f"{scratch}/users")] == [(1, "A"), (3, "D")]
     held = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert {r.name: r.reasons for r in held} == {"B": ["stored_user_id"], "C": ["stored_email"]}
+
+
+def test_erased_people_do_not_come_back(spark, scratch):
+    table = seeded(spark, f"{scratch}/users", [(1, "Ann", "ann@x.com", dt.date(2020, 1, 1), "x.com"), (2, "An", "ANN@x.com.", dt.date(2020, 1, 1), "x.com"), (3, "Bo", None, dt.date(2020, 1, 1), None)])
+    rows = [
+        ("a", 2, "9", "Kim", " Ann@x.com", str(DAY)), ("a", 3, "1", "Ann", "not-an-email", str(DAY)), ("a", 4, " 1", "Ann", "new@x.com", str(DAY)),
+        ("a", 5, "1", "ann", "other@x.com", str(DAY)), ("a", 6, None, "Ann", "null@x.com", str(DAY)), ("b", 2, "7", "Cy", "cy@x.com", str(DAY)),
+    ]
+    lines, held = f"{scratch}/lines", f"{scratch}/quarantine"
+    ensure_table(spark, lines, LINES_SCHEMA)
+    ensure_table(spark, held, QUARANTINE_SCHEMA)
+    append_rows(raw_lines(spark, rows), lines, LINES_SCHEMA)
+    jobs.ingest(spark, read_table_at(spark, lines, LINES_SCHEMA), table, on_violation="quarantine", quarantine_path=held)
+    assert {r.line_no for r in read_table_at(spark, held, QUARANTINE_SCHEMA).collect()} == {4, 5, 6}
+    # A later request from an id that nobody has changes nothing.
+    for asked in ([(1,), (1,), (None,)], [(50,)]):
+        jobs.erase_people(spark, spark.createDataFrame(asked, "user_id bigint"), table, lines, held)
+        # Line 5 was only rejected because user 1 and line 4 had its id.
+        assert [r[:3] for r in users_of(spark, table)] == [(1, "ann", "other@x.com"), (3, "Bo", None), (7, "Cy", "cy@x.com")]
+        assert sorted((r.file_name, r.line_no) for r in read_table_at(spark, lines, LINES_SCHEMA).collect()) == [("a", 5), ("a", 6), ("b", 2)]
+        assert [r.line_no for r in read_table_at(spark, held, QUARANTINE_SCHEMA).collect()] == [6]
