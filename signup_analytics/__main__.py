@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 from signup_analytics.operators.synthetic import generate_users
 from signup_analytics.plans import jobs
 from signup_analytics.sources.csv_files import files_missing_columns, read_landed_csv, write_csv
+from signup_analytics.sources.key_index import KeyIndex
 from signup_analytics.streaming.ingest import run_stream_ingest
 
 
@@ -41,6 +42,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--table", required=True, help="users table folder (created if absent)")
     load.add_argument("--on-violation", choices=["fail", "quarantine"], default="fail")
     load.add_argument("--quarantine", help="quarantine table folder (quarantine mode)")
+    load.add_argument("--key-index", help="index of the table's keys, made by index-keys")
+
+    index = sub.add_parser("index-keys", help="bring the index of the users table's keys up to date")
+    index.add_argument("--table", required=True, help="users table folder")
+    index.add_argument("--key-index", required=True, help="folder of the index (created if absent)")
 
     run = sub.add_parser("run", help="quarantine load, reports, then the allow-list purge")
     run.add_argument("--landing", required=True)
@@ -89,6 +95,7 @@ def main(argv: list[str] | None = None) -> dict:
             args.table,
             on_violation=args.on_violation,
             quarantine_path=args.quarantine,
+            key_index=KeyIndex(args.table, args.key_index) if args.key_index else None,
         )
         summary = {"appended": result.appended, "quarantined": result.quarantined, "reasons": result.reason_rows}
     elif args.command == "run":
@@ -110,6 +117,8 @@ def main(argv: list[str] | None = None) -> dict:
             "deleted": result.deleted,
             "table": result.final_path,
         }
+    elif args.command == "index-keys":
+        summary = {"new_files": KeyIndex(args.table, args.key_index).refresh(spark)}
     elif args.command == "generate":
         pool = spark.read.parquet(args.name_pool)
         users = generate_users(spark, pool, args.n, args.start, args.end, args.locale, args.seed)

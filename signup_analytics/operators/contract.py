@@ -13,6 +13,7 @@ lines from landing in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from signup_analytics.schema import USERS_COLUMNS, USERS_CONTRACT, TableContract
 from signup_analytics.sources.workspace import stored
 
 
+# The users table, or per unique key a table with the stored keys that matter for a batch.
+StoredKeys = DataFrame | Mapping[str, DataFrame]
+
+
 def reason_vocabulary(contract: TableContract = USERS_CONTRACT) -> list[str]:
     """All violation reasons the contract can report, sorted alphabetically."""
     reasons = [f"null_{c}" for c in contract.not_null]
@@ -71,7 +76,7 @@ def duplicate_keys(batch: DataFrame, contract: TableContract = USERS_CONTRACT) -
     return _union_all(parts)
 
 
-def _stored_hits(stored: DataFrame, batch: DataFrame, key: str, batch_keys: DataFrame) -> DataFrame:
+def _stored_hits(stored: StoredKeys, batch: DataFrame, key: str, batch_keys: DataFrame) -> DataFrame:
     """Distinct values of ``key`` that are both stored and among ``batch_keys``.
 
     The users table is only semi-joined against the batch's distinct keys, never
@@ -80,8 +85,9 @@ def _stored_hits(stored: DataFrame, batch: DataFrame, key: str, batch_keys: Data
     ids outside the batch type's range cannot equal a batch id and drop out.
     """
     batch_type = batch.schema[key].dataType
+    table = stored[key] if isinstance(stored, Mapping) else stored
     return (
-        stored.select(F.col(key).try_cast(batch_type).alias(key))
+        table.select(F.col(key).try_cast(batch_type).alias(key))
         .where(F.col(key).isNotNull())
         .join(batch_keys.select(key), on=key, how="left_semi")
         .distinct()
@@ -89,7 +95,7 @@ def _stored_hits(stored: DataFrame, batch: DataFrame, key: str, batch_keys: Data
 
 
 def append_conflicts(
-    batch: DataFrame, stored: DataFrame, contract: TableContract = USERS_CONTRACT
+    batch: DataFrame, stored: StoredKeys, contract: TableContract = USERS_CONTRACT
 ) -> DataFrame:
     """Per unique key: batch values already stored, and the batch rows carrying them.
 
@@ -118,7 +124,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def key_facts(batch: DataFrame, stored_rows: DataFrame, key: str) -> DataFrame:
+def key_facts(batch: DataFrame, stored_rows: StoredKeys, key: str) -> DataFrame:
     """The values of ``key`` that break a rule: ``key``, ``rows`` in the batch, ``dup`` and ``stored``."""
     counts = key_counts(batch, key)
     hits = _stored_hits(stored_rows, batch, key, counts).withColumn("stored", F.lit(True))
@@ -152,7 +158,7 @@ def attach_reasons(
 
 
 def flag_rows(
-    batch: DataFrame, stored_rows: DataFrame, contract: TableContract = USERS_CONTRACT
+    batch: DataFrame, stored_rows: StoredKeys, contract: TableContract = USERS_CONTRACT
 ) -> DataFrame:
     """The batch with a ``reasons`` array: every contract rule the row breaks, sorted.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signup_analytics.operators import cleaning, contract
+from signup_analytics.operators.landing import first_landed_day
 from signup_analytics.plans.values import CLEAN_SIGNUPS_SQL
-from signup_analytics.sources.folder import read_signup_lines, read_stored_users
-from signup_analytics.sources.workspace import stored
+from signup_analytics.sources.folder import read_signup_files, read_signup_lines, read_stored_users
+from signup_analytics.sources.key_index import KeyIndex
+from signup_analytics.sources.workspace import fresh_location, stored
 
 _WITH_CLEAN = f"WITH clean AS ({CLEAN_SIGNUPS_SQL})"
 
@@ -45,6 +47,19 @@ SELECT 'email', CAST(count(DISTINCT email) AS BIGINT), CAST(count(*) AS BIGINT)
 FROM clean WHERE email IN (SELECT email FROM stored_users)
 """
 
+LATEST_DAY_CONFLICTS_SQL = f"""{_WITH_CLEAN},
+landed AS (SELECT file_name, CAST(timezone('UTC', min(landed_at)) AS DATE) AS landed_day
+           FROM signup_files GROUP BY file_name),
+latest AS (SELECT * FROM clean WHERE file_name IN (
+             SELECT file_name FROM landed WHERE landed_day = (SELECT max(landed_day) FROM landed)))
+SELECT 'user_id' AS key_column, CAST(count(DISTINCT user_id) AS BIGINT) AS conflict_values,
+       CAST(count(*) AS BIGINT) AS conflict_rows
+FROM latest WHERE user_id IN (SELECT user_id FROM stored_users)
+UNION ALL
+SELECT 'email', CAST(count(DISTINCT email) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM latest WHERE email IN (SELECT email FROM stored_users)
+"""
+
 FLAGGED_BATCH_SQL = f"""{_WITH_CLEAN},
 counted AS (
   SELECT *,
@@ -112,6 +127,19 @@ def append_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return contract.append_conflicts(_batch(spark, folder), read_stored_users(spark, folder))
 
 
+def latest_day_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Conflicts of the newest day's files with stored users, looked up in an index of their keys.
+
+    The index is built first; a day's lines then read only the partitions their keys fall into.
+    """
+    index = KeyIndex(f"{folder.rstrip('/')}/stored_users.parquet", fresh_location(spark, "key-index"), buckets=64)
+    index.refresh(spark)
+    landed = first_landed_day(read_signup_files(spark, folder))
+    newest = landed.where(F.col("landed_day") == landed.agg(F.max("landed_day")).scalar())
+    batch = stored(_batch(spark, folder).join(newest, on="file_name", how="left_semi"), "newest-day")
+    return contract.append_conflicts(batch, index.near(batch))
+
+
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
     return contract.flag_rows(stored(_batch(spark, folder), "clean-batch"), read_stored_users(spark, folder))
 

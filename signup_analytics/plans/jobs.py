@@ -39,6 +39,7 @@ from signup_analytics.operators.upsert import merge_signups, table_changes
 from signup_analytics.schema import DEFAULT_ALLOWED_DOMAINS, LINES_SCHEMA, QUARANTINE_SCHEMA, USERS_CONTRACT, USERS_SCHEMA
 from signup_analytics.sources import workspace
 from signup_analytics.sources.csv_files import read_landed_csv, write_csv
+from signup_analytics.sources.key_index import KeyIndex
 from signup_analytics.sources.tables import (
     append_rows,
     as_table_rows,
@@ -79,15 +80,18 @@ def _quarantine_rows(flagged: DataFrame) -> DataFrame:
     return contract.violations(flagged).select(*cols)
 
 
-def flag_batch(spark: SparkSession, raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Clean ``raw`` lines and flag them against ``stored``.
+def flag_batch(
+    spark: SparkSession, raw: DataFrame, stored: DataFrame, key_index: KeyIndex | None = None
+) -> DataFrame:
+    """Clean ``raw`` lines and flag them against ``stored``, or the table's index of keys.
 
     The cleaned batch is stored before flagging: the per-key counts read only its key columns,
     and nothing parses the raw lines again. The flagged result is stored too, so the check, the
     quarantine write and the append see the same rows and never re-read the target table.
     """
     batch = workspace.stored(clean_signups(raw, keep_raw=True), "clean-batch")
-    return workspace.stored(contract.flag_rows(batch, stored, USERS_CONTRACT), "flagged-batch")
+    known = stored if key_index is None else key_index.near(batch)
+    return workspace.stored(contract.flag_rows(batch, known, USERS_CONTRACT), "flagged-batch")
 
 
 def _reason_counts(flagged: DataFrame) -> tuple[int, int, dict[str, int]]:
@@ -135,15 +139,17 @@ def ingest(
     *,
     on_violation: str = "fail",
     quarantine_path: str | None = None,
+    key_index: KeyIndex | None = None,
 ) -> LoadResult:
     """Load raw signup lines into the users table at ``table_path``.
 
     ``raw`` holds the four text fields (and, optionally, ``file_name`` and ``line_no``).
     The table is created if absent. Returns the counts; raises ``ContractViolation`` in
-    fail mode when any row breaks the contract, before writing anything.
+    fail mode when any row breaks the contract, before writing anything. With ``key_index``,
+    a small batch reads only the stored keys near its own.
     """
     stored = ensure_table(spark, table_path)
-    flagged = flag_batch(spark, raw, stored)
+    flagged = flag_batch(spark, raw, stored, key_index)
     return load_flagged(
         spark, flagged, table_path, on_violation=on_violation, quarantine_path=quarantine_path
     )

@@ -31,6 +31,7 @@ CASES = {
     "length_violations": (contract.length_violations, contract.LENGTH_VIOLATIONS_SQL),
     "duplicate_keys": (contract.duplicate_keys, contract.DUPLICATE_KEYS_SQL),
     "append_conflicts": (contract.append_conflicts, contract.APPEND_CONFLICTS_SQL),
+    "latest_day_conflicts": (contract.latest_day_conflicts, contract.LATEST_DAY_CONFLICTS_SQL),
     "flag_violations": (contract.flag_violations, contract.FLAG_VIOLATIONS_SQL),
     "rejection_reasons_summary": (contract.rejection_reasons_summary, contract.REJECTION_REASONS_SUMMARY_SQL),
     "accepted_signups": (contract.accepted_signups, contract.ACCEPTED_SIGNUPS_SQL),
