@@ -7,16 +7,16 @@ complete-mode aggregates as one snapshot folder per batch (overwritten when a ba
 replayed) and a list of the finished ones, append-mode results as one folder per batch.
 Readers take the latest snapshot or all batches.
 
-A redelivered file repeats its lines, so counts deduplicate on ``(file_name, line_no)``.
-Without an event-time bound that state holds every line key seen; on a cluster it should
-live in the RocksDB state store provider, which keeps it on local disk with checkpointed
-changelogs rather than in executor memory.
+A redelivered file repeats its lines, so counts take each ``(file_name, line_no)`` once. Lines
+may be repeated at any time, so they are all remembered, as one bit each: the state has an
+entry per file and range of lines, not one per line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,8 @@ from signup_analytics.sources.workspace import fresh_location
 VERSION_COLUMN = "v"
 # Spark's default of seven days would skip files that land late.
 MAX_FILE_AGE = "36500d"
+# Lines of a file whose bits share a state entry, of 4 KB at most; a power of two.
+LINES_PER_ENTRY = 1 << 15
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -58,8 +60,30 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Cleaned streamed lines, each (file_name, line_no) once."""
-    return clean_signups(lines).dropDuplicates(["file_name", "line_no"])
+    """The rows of a stream whose (file_name, line_no) did not come before, in any micro-batch.
+
+    Rows are grouped by file and range of lines, so a very long file is spread over tasks.
+    Dates should be given as day numbers, which pass through pandas whatever their year.
+    """
+    entry_lines = LINES_PER_ENTRY
+
+    def keep_new(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(entry_lines, dtype=bool)
+        if state.exists:
+            bits = np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8))
+            seen[: len(bits)] = bits
+        for frame in frames:
+            places = frame["line_no"] % entry_lines
+            new = ~seen[places] & ~places.duplicated().to_numpy()
+            seen[places] = True
+            yield frame.loc[new, columns]
+        state.update((np.packbits(seen[: seen.nonzero()[0].max(initial=-1) + 1]).tobytes(),))
+
+    columns = lines.columns
+    ranged = lines.withColumn("__range", F.floor(F.col("line_no") / entry_lines))
+    return ranged.groupBy("file_name", "__range").applyInPandasWithState(
+        keep_new, lines.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def run_snapshots(
@@ -118,17 +142,17 @@ def all_batches(spark: SparkSession, out_path: str, schema) -> DataFrame:
 
 def signups_per_day_stream(lines: DataFrame) -> DataFrame:
     """Running count of distinct lines per non-null signup date; late lines still count."""
+    dated = clean_signups(lines).where(F.col("signup_date").isNotNull())
     return (
-        distinct_lines(lines)
-        .where(F.col("signup_date").isNotNull())
-        .groupBy("signup_date")
+        distinct_lines(dated.select("file_name", "line_no", F.unix_date("signup_date").alias("day")))
+        .groupBy(F.date_from_unix_date("day").alias("signup_date"))
         .agg(F.count(F.lit(1)).alias("user_count"))
     )
 
 
 def distinct_domains_stream(lines: DataFrame) -> DataFrame:
     """Every domain seen with its first file by code point and its distinct line count."""
-    return distinct_lines(lines).groupBy("domain").agg(
+    return distinct_lines(clean_signups(lines).select("file_name", "line_no", "domain")).groupBy("domain").agg(
         F.min("file_name").alias("first_file"), F.count(F.lit(1)).alias("lines")
     )
 
@@ -140,7 +164,8 @@ def top_of(counts: DataFrame) -> DataFrame:
 
 def top_domain_stream(lines: DataFrame) -> DataFrame:
     """Running line count per domain; ``top_of`` picks the leader of each snapshot."""
-    return distinct_lines(lines).groupBy("domain").agg(F.count(F.lit(1)).alias("lines"))
+    counted = distinct_lines(clean_signups(lines).select("file_name", "line_no", "domain"))
+    return counted.groupBy("domain").agg(F.count(F.lit(1)).alias("lines"))
 
 
 ARRIVAL_SCHEMA = "file_name string, landed_us bigint, redelivery boolean"
