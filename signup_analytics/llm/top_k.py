@@ -5,7 +5,7 @@ inner product with a query q lies within |q| * |x - p| of q.p. A summary of each
 rows closest to the pivot, thus gives every query a score that k rows are sure to reach,
 and from that the distance to the pivot below which rows of a cell cannot matter. Queries
 are grouped by cell; a row is copied only to the groups that may need it, and each group
-is solved by matrix products, in blocks of bounded size.
+is solved by matrix products, in blocks of bounded size, as many as the rows it needs fill.
 """
 
 from __future__ import annotations
@@ -98,6 +98,18 @@ def _least_distances(queries: DataFrame, pivots: np.ndarray, close: np.ndarray,
     return parts.groupBy("part", "cell").agg(F.min("least").alias("least"))
 
 
+def _blocks(placed: DataFrame, least: DataFrame) -> DataFrame:
+    """Per group of queries, the number of ``blocks`` for the rows that it needs.
+
+    Rows are counted by cell and band of distances, a small table; a band counts as needed
+    if any of it may be.
+    """
+    band = F.floor(F.log2(F.col("distance") + 1) * 64)
+    bands = placed.groupBy("cell", band.alias("band")).agg(F.count(F.lit(1)).alias("rows"), F.max("distance").alias("farthest"))
+    rows = bands.join(least, on="cell").where("farthest >= least").groupBy("part").agg(F.sum("rows").alias("rows"))
+    return stored(rows.select("part", F.ceil(F.col("rows") / ROWS_PER_BLOCK).alias("blocks")), "blocks")
+
+
 def best_rows(queries: np.ndarray, query_ids: list, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
     """(query, id, score) of the k best rows for each query, ties to smaller ids, itself left out."""
     biggest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
@@ -174,7 +186,6 @@ def _top_k_of_size(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     for row in summary.collect():
         close[row["cell"], row["nth"] - 1] = row["distance"]
 
-    blocks = -(-placed.count() // ROWS_PER_BLOCK) or 1
     located = stored(_in_cells(queries, pivots).select("id", "vector", "cell"), "queries")
     sizes = {row["cell"]: row["count"] for row in located.groupBy("cell").count().collect()}
     order = np.argsort(pivots[:, 0] if pivots.shape[1] else np.zeros(len(pivots))).tolist()
@@ -183,9 +194,11 @@ def _top_k_of_size(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     part = span["first"] + F.pmod(F.xxhash64("id"), span["parts"])
     grouped = located.select("id", "vector", part.cast("bigint").alias("part"))
 
-    needed = placed.join(_least_distances(grouped, pivots, close, k), on="cell").where("distance >= least")
-    dealt = needed.select("id", "vector", "part", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("bigint").alias("block"))
-    asked = grouped.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
+    least = stored(_least_distances(grouped, pivots, close, k), "bounds")
+    blocks = _blocks(placed, least)
+    needed = placed.join(least.join(blocks, on="part"), on="cell").where("distance >= least")
+    dealt = needed.select("id", "vector", "part", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+    asked = grouped.join(blocks, on="part").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
