@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from signup_analytics.llm import mixing, near_duplicates, packing, quality_model, quality_rules
 from signup_analytics.llm import queries, secret_scan, sharding, token_counts, top_k, warc
 from signup_analytics.llm.tokenizing import WordTokenizer
+from signup_analytics.operators.components import connected_components
 
 SPACE = "\x20\x09-\x0D"
 WORDS = "the of and river stone light walks under quiet old bridge while rain falls on small houses".split()
@@ -371,3 +372,14 @@ def test_empty_tables_give_empty_results(spark):
         warc.archive_and_reread(spark.createDataFrame([], "page_id bigint, url string, html string")),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("most", [5, 1000])
+def test_links_of_a_task_become_stars(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "MOST_NODES", most)
+    links = [(f"n{i:02}", f"n{i + 1:02}") for i in range(40)] + [("z", "y")]
+    stars = near_duplicates.as_stars(spark.createDataFrame(links, "id string, other string").coalesce(1))
+    found = {r.node: r.component for r in connected_components(stars).collect()}
+    assert found == {**{f"n{i:02}": "n00" for i in range(1, 41)}, "z": "y"}
+    if most == 1000:
+        assert stars.where("other not in ('n00', 'y')").isEmpty()

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from signup_analytics.operators import components
 from signup_analytics.operators.accounts import conflict_cases
 from signup_analytics.operators.components import connected_components
 from signup_analytics.plans.accounts import account_conflict_cases
@@ -66,3 +67,9 @@ def test_components_of_a_long_chain(spark, n):
     links = spark.createDataFrame([(i + 1, i) for i in range(n)] + [(100, 101), (7, 7), (3, None)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(1, n + 1)}, 101: 100}
+
+
+def test_stars_need_no_round(spark, monkeypatch):
+    monkeypatch.setattr(components, "_contract", lambda links: pytest.fail("a round over links that are stars"))
+    links = spark.createDataFrame([(1, 5), (1, 7), (9, 1), (20, 30)], "a bigint, b bigint")
+    assert {r.node: r.component for r in connected_components(links).collect()} == {5: 1, 7: 1, 9: 1, 30: 20}
