@@ -239,6 +239,19 @@ def test_every_letter_before_a_mark_gets_the_tokenizers_ids():
     assert WordTokenizer(definition).encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in want]
 
 
+def test_a_full_word_table_keeps_the_words_it_learned_first(monkeypatch):
+    with open(queries.packing_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, learned = WordTokenizer(definition, most_words=40), []
+    encode_words = tokenizer._encode_words
+    monkeypatch.setattr(tokenizer, "_encode_words", lambda words: learned.extend(words) or encode_words(words))
+    for start in range(0, 200, 20):
+        texts = ["common words###", " ".join(f"rare{n}" for n in range(start, start + 20))]
+        want = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+        assert tokenizer.encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in want]
+    assert [learned.count(word) for word in ("common", "words", "###", "words###")] == [1, 1, 1, 0]
+
+
 def test_the_fullest_combination_is_found():
     draw = random.Random(3)
     for _ in range(60):
