@@ -6,12 +6,14 @@ All users, addresses and domains below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from signup_analytics.operators import contract, reports, retention
 from signup_analytics.operators.skew import heavy_keys, key_counts, lookup_join
 from signup_analytics.schema import USERS_SCHEMA
+from signup_analytics.sources.workspace import stored
 from tests.oracle import normalised
 
 D = dt.date
@@ -182,3 +184,16 @@ def test_lookup_join_spreads_a_hot_key_over_shuffle_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_lookup_join_moves_each_key_once(spark):
+    big = spark.createDataFrame([("a", 1)], "key string, v int")
+    joined = lookup_join(big, spark.createDataFrame([("a", 2)], "key string, w int"), "key")
+    assert joined.columns == ["key", "v", "w"] and [tuple(r) for r in joined.collect()] == [("a", 1, 2)]
+    moved = joined._jdf.queryExecution().optimizedPlan().child().left().output().toString()
+    assert "__lookup_join_key#" in moved and not re.search(r"\bkey#", moved), moved
+
+
+def test_intermediate_tables_are_stored_with_zstd(spark):
+    (path,) = stored(spark.range(1).coalesce(1), "small").inputFiles()
+    assert path.endswith(".zstd.parquet")
