@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from signup_analytics.operators.cleaning import clean_signups
 from signup_analytics.operators.history import table_on, user_history
+from signup_analytics.operators import slips
 from signup_analytics.operators.slips import mistyped_addresses
 from signup_analytics.operators.upsert import merge_signups
 from signup_analytics.plans import accounts
 from signup_analytics.schema import USERS_SCHEMA
+from signup_analytics.sources import workspace
 from signup_analytics.sources.folder import read_signup_files, read_signup_lines, read_stored_users
 
 LINES = "file_name string, line_no int, user_id string, name string, email string, signup_date string"
@@ -57,6 +59,23 @@ def test_slips_equal_brute_force(spark):
     assert mistyped_addresses(table.limit(0), lines.limit(0)).count() == 0
 
 
+def test_only_addresses_with_a_near_one_are_taken_apart(spark, monkeypatch):
+    """Each address taken apart gives a row per character, so those alone under a name must not be."""
+    kept = {}
+
+    def record(df, label):
+        kept[label] = workspace.stored(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(slips, "stored", record)
+    # Made-up addresses of one name; only the last two are a slip apart.
+    emails = [f"ann.{i * 7919:08d}@mail{i}.example" for i in range(50)] + ["ann.lee@x.com", "ann.lee@xx.com"]
+    lines = spark.createDataFrame([("f", i, "1", "Ann", e, None) for i, e in enumerate(emails)], LINES)
+    found = mistyped_addresses(spark.createDataFrame([], USERS_SCHEMA), lines)
+    assert [(r["email_a"], r["email_b"]) for r in found.collect()] == [tuple(emails[-2:])]
+    assert sorted(r["email"] for r in kept["near-addresses"].collect()) == emails[-2:]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_slips_of_a_data_folder(spark, data_root, name):
     folder = f"{data_root}/{name}"
