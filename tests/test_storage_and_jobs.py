@@ -31,6 +31,16 @@ ODD_USERS = [
 ]
 
 
+def test_landed_lines_are_not_read_again_for_their_headers(spark, scratch):
+    """What headers say is stored, so the rows of many files come from one pass over the lines."""
+    write_csv(spark.createDataFrame(ODD_USERS, USERS_SCHEMA), f"{scratch}/users")
+    rows = read_landed_csv(spark, f"{scratch}/users")
+    assert len([path for path in rows.inputFiles() if "landed-lines" in path]) > 0
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [value#") == 1
+    assert rows.count() == len(ODD_USERS)
+
+
 def test_csv_roundtrip_keeps_values(spark, scratch):
     df = spark.createDataFrame(ODD_USERS, USERS_SCHEMA)
     path = f"{scratch}/users"
