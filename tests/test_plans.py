@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from signup_analytics.operators.cleaning import clean_signups
 from signup_analytics.plans import contract, estimates, landing, reports, storage, values
+from signup_analytics.sources.csv_files import read_landed_csv
 
 BATCH_QUERIES = {
     "clean_signups": values.clean_signups,
@@ -64,3 +66,13 @@ def test_top_k_reports_avoid_a_full_sort(spark, data_root):
                reports.top_domain(spark, folder)):
         plan = plan_text(df)
         assert "TakeOrderedAndProject" in plan and "Sort [" not in plan, plan
+
+
+def test_landed_lines_are_parsed_once(spark, scratch):
+    with open(f"{scratch}/users.csv", "w", encoding="utf-8") as f:
+        f.write("user_id,name,email,signup_date\n1,Ann,ann@example.com,1719878400\n")
+    cleaned = clean_signups(read_landed_csv(spark, scratch), keep_raw=True)
+    assert cleaned.count() == 1
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the lines and once for the headers.
+    assert plan.count("from_csv(") == 2, plan
